@@ -1,7 +1,7 @@
 """Session-level settings the jobs rely on.
 
 Jobs never hard-code a storage location.  Staged tables live under the
-folder named by the ``footfall.staging.dir`` setting; when that is unset
+folder named by the ``spark.footfall.staging.dir`` setting; when that is unset
 they go below the session's warehouse folder, which on a cluster is shared
 storage.  Lineage is cut with reliable checkpoints in the folder the
 cluster names in ``spark.checkpoint.dir``; only when the session names none
@@ -14,7 +14,7 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-STAGING_DIR_KEY = "footfall.staging.dir"
+STAGING_DIR_KEY = "spark.footfall.staging.dir"
 
 
 def staging_root(spark: SparkSession) -> str:

@@ -21,7 +21,7 @@ def spark():
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.warehouse.dir", f"{scratch}/warehouse")
         .config("spark.checkpoint.dir", f"{scratch}/checkpoints")
-        .config("footfall.staging.dir", f"{scratch}/staging")
+        .config("spark.footfall.staging.dir", f"{scratch}/staging")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
