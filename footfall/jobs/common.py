@@ -13,9 +13,14 @@ def fact(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.enrich_counts(tables.hourly_counts(spark, folder))
 
 
-def distinct_fact(spark: SparkSession, folder: str) -> DataFrame:
-    """Enriched readings, one row per feed id."""
-    return prepare.distinct_readings(fact(spark, folder))
+def distinct_fact(spark: SparkSession, folder: str, columns=None) -> DataFrame:
+    """Readings, one row per feed id, with ``date_key``/``day_type`` added.
+
+    ``columns`` names the raw columns the caller needs; only those cross
+    the de-duplication shuffle.  The keys are derived after it.
+    """
+    raw = tables.hourly_counts(spark, folder)
+    return prepare.enrich_counts(prepare.distinct_readings(raw, columns))
 
 
 def dimension(spark: SparkSession, folder: str) -> DataFrame:

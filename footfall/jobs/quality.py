@@ -12,6 +12,9 @@ from footfall.operators import prepare, quality
 from footfall.plans.staging import Staging
 from footfall.sources import tables
 
+# Raw columns needed by jobs that work per sensor and date.
+KEYED = ["date_time", "sensor_id"]
+
 
 def validate_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Split readings into valid ones and a quarantine, recording every failed check.
@@ -59,7 +62,8 @@ DEDUPE_HOURLY_COUNTS_SQL = "SELECT DISTINCT ON (id) * FROM hourly_counts"
 
 def duplicate_readings(spark: SparkSession, folder: str) -> DataFrame:
     """Sensor-hours reported under more than one id, with min and max count."""
-    return quality.repeated_sensor_hours(prepare.distinct_readings(tables.hourly_counts(spark, folder)))
+    readings = prepare.distinct_readings(tables.hourly_counts(spark, folder), ["date_time", "sensor_id", "hourly_counts"])
+    return quality.repeated_sensor_hours(readings)
 
 
 DUPLICATE_READINGS_SQL = "WITH " + DUCK_DISTINCT_FACT + """
@@ -69,7 +73,7 @@ FROM dfact WHERE sensor_id IS NOT NULL AND hour IS NOT NULL GROUP BY sensor_id,
 
 def sensor_name_mismatches(spark: SparkSession, folder: str) -> DataFrame:
     """Readings whose place name differs from the registered description, per sensor and name."""
-    readings = prepare.distinct_readings(tables.hourly_counts(spark, folder))
+    readings = prepare.distinct_readings(tables.hourly_counts(spark, folder), ["sensor_id", "sensor_name"])
     return quality.name_mismatches(readings, common.dimension(spark, folder))
 
 
@@ -82,7 +86,7 @@ GROUP BY f.sensor_id, f.sensor_name, d.sensor_description"""
 
 def readings_before_installation(spark: SparkSession, folder: str) -> DataFrame:
     """Registered sensors with readings dated before their installation date."""
-    return quality.before_installation(common.distinct_fact(spark, folder), common.dimension(spark, folder))
+    return quality.before_installation(common.distinct_fact(spark, folder, KEYED), common.dimension(spark, folder))
 
 
 READINGS_BEFORE_INSTALLATION_SQL = "WITH " + DUCK_DISTINCT_FACT + "," + DUCK_DIM + r""",
@@ -97,7 +101,7 @@ WHERE i.k IS NOT NULL AND f.date_key < i.k GROUP BY i.sensor_id, i.installation_
 
 def sensor_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Date range, active days and readings of every registered sensor."""
-    return quality.coverage(common.distinct_fact(spark, folder), common.dimension(spark, folder))
+    return quality.coverage(common.distinct_fact(spark, folder, KEYED), common.dimension(spark, folder))
 
 
 SENSOR_COVERAGE_SQL = "WITH " + DUCK_DISTINCT_FACT + "," + DUCK_DIM + """,
@@ -141,7 +145,7 @@ SELECT *, CASE WHEN latitude IS NULL OR longitude IS NULL OR loc_latitude IS NUL
 
 def label_restriction_phase(spark: SparkSession, folder: str) -> DataFrame:
     """Every distinct reading tagged before, during, between or after the restrictions."""
-    readings = common.distinct_fact(spark, folder)
+    readings = common.distinct_fact(spark, folder, KEYED)
     return readings.select("id", "sensor_id", "date_key", P.phase("date_key", P.RESTRICTION_PERIODS).alias("phase"))
 
 

@@ -34,18 +34,32 @@ def sensor_dimension(sensors: DataFrame, prefix: int = LOCATION_PREFIX) -> DataF
 
 
 def enrich_counts(counts: DataFrame) -> DataFrame:
-    """Readings plus ``date_key`` (yyyymmdd or null) and ``day_type``."""
-    return counts.withColumns(
-        {"date_key": text.date_key("date_time"), "day_type": text.day_type("day")}
-    )
+    """Readings plus ``date_key`` (yyyymmdd or null) and ``day_type``.
+
+    Each is added when its source column (``date_time``, ``day``) is present.
+    """
+    derived = {}
+    if "date_time" in counts.columns:
+        derived["date_key"] = text.date_key("date_time")
+    if "day" in counts.columns:
+        derived["day_type"] = text.day_type("day")
+    return counts.withColumns(derived)
 
 
-def distinct_readings(counts: DataFrame) -> DataFrame:
+def distinct_readings(counts: DataFrame, columns=None) -> DataFrame:
     """One row per feed id.  Rows sharing an id are identical copies.
 
-    Shuffles on ``id``, which is evenly spread, so no hot key can form.
+    With ``columns`` only ``id`` and those columns are kept, and the
+    de-duplication is a hash aggregate over them: identical copies are
+    identical in any projection, so this equals de-duplicating by id, and
+    the shuffle carries only the columns the caller needs.  Without
+    ``columns`` every column is kept.  Either way rows are spread by their
+    content, which includes the evenly distributed id, so no hot key forms.
     """
-    return counts.dropDuplicates(["id"])
+    if columns is None:
+        return counts.distinct()
+    keep = ["id"] + [c for c in columns if c != "id"]
+    return counts.select(*keep).distinct()
 
 
 def registered_ids(sensors: DataFrame) -> DataFrame:
