@@ -144,7 +144,7 @@ def fill_missing_hours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _HOURLY_SQL = """
-h AS (SELECT sensor_id, hour, arg_max(hourly_counts, id) AS hourly_counts FROM dfact
+h AS (SELECT sensor_id, hour, arg_max_null(hourly_counts, id) AS hourly_counts FROM dfact
       WHERE hour IS NOT NULL AND sensor_id IN (SELECT sensor_id FROM sensor_locations WHERE sensor_id IS NOT NULL)
       GROUP BY sensor_id, hour),
 b AS (SELECT sensor_id, min(hour) AS lo, max(hour) AS hi FROM h GROUP BY sensor_id),

@@ -29,4 +29,8 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType | str) -> Data
 
     Records may span lines inside quoted fields.
     """
-    return spark.read.options(**CSV_OPTIONS).option("multiLine", "true").schema(schema).csv(path)
+    # An unquoted empty field reads as null on its own; moving the null
+    # marker to a character that never occurs in text keeps a quoted empty
+    # field ("") as the empty string instead of turning it into null too.
+    reader = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").option("nullValue", "\u0001")
+    return reader.schema(schema).csv(path)
