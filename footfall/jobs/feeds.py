@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall import schemas
 from footfall.jobs import common
+from footfall.jobs.summaries import DECLINE_DURING_PERIODS_SQL
 from footfall.operators import summaries
 from footfall.plans import export, refresh
 from footfall.plans.staging import Staging
@@ -145,3 +146,9 @@ def export_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
     export.write_csv(decline, path)
     back = export.read_csv(spark, path, DECLINE_SCHEMA)
     return back.orderBy(F.col("declined_avg_hourly_counts").desc_nulls_last(), "sensor_id")
+
+
+STAGE_FAIL_SQL = "SELECT * FROM sensor_locations"
+STAGE_REPLACE_SQL = "SELECT * FROM sensor_locations"
+STAGE_APPEND_SQL = "SELECT * FROM sensor_locations UNION ALL SELECT * FROM sensor_locations"
+EXPORT_SUMMARY_CSV_SQL = DECLINE_DURING_PERIODS_SQL

@@ -23,11 +23,17 @@ def stage_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     return Staging(spark).write(common.fact(spark, folder), "pedestrian_per_hour", "replace")
 
 
+STAGE_HOURLY_COUNTS_SQL = "WITH " + DUCK_FACT + " SELECT * EXCLUDE (hour) FROM fact"
+
+
 def stage_sensor_locations(spark: SparkSession, folder: str) -> DataFrame:
     """Stage the sensor register as ``sensor``: one row per sensor, location cleaned."""
     return Staging(spark).write(common.dimension(spark, folder), "sensor", "replace")
 
 
+STAGE_SENSOR_LOCATIONS_SQL = "WITH " + DUCK_DIM + " SELECT * FROM dim"
+
+
 def clean_location(spark: SparkSession, folder: str) -> DataFrame:
     """Every raw sensor row with the five-character junk prefix cut from location."""
     raw = tables.sensor_locations(spark, folder)
