@@ -11,6 +11,10 @@ def data_root() -> str:
 
 @pytest.fixture(scope="session")
 def spark():
+    # Python workers import the package (data sources, pandas functions)
+    # from the repository checkout.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (root, os.environ.get("PYTHONPATH")) if p)
     scratch = tempfile.mkdtemp(prefix="footfall-test-")
     session = (
         SparkSession.builder.master("local[*]")
