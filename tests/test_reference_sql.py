@@ -6,7 +6,7 @@ import pytest
 
 from tests.oracle import assert_same
 
-MODULES = ("summaries", "profiles", "quality", "series", "analysis", "feeds", "streams", "network")
+MODULES = ("summaries", "profiles", "quality", "series", "analysis", "feeds", "streams", "network", "models")
 
 
 def _cases():
