@@ -9,6 +9,9 @@ refresh again with the same inputs leaves identical tables.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,16 +63,30 @@ def merge_sensors(base_dim: DataFrame, pages: DataFrame) -> DataFrame:
     return upsert(base_dim.select(*cols), snapshot, "sensor_id")
 
 
+def _concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list[object]:
+    """Run independent Spark actions from a few driver threads.
+
+    Each task is its own Spark job; running them side by side lets small
+    jobs share the executors instead of queueing one after another.
+    """
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]
+
+
 def _stage_summaries(staging: Staging, periods: P.Periods) -> list[tuple[str, int]]:
     fact = staging.table(FACT_TABLE)
     dim = staging.table(SENSOR_TABLE)
     staging.write(rollup.rollup(fact, periods), "hourly_rollup", "replace")
     r = staging.table("hourly_rollup")
-    counts = []
-    for name, df in rollup.summary_tables(r, dim).items():
-        staging.write(df, name, "replace")
-        counts.append((name, staging.row_count(name)))
-    return counts
+
+    def stage(name: str, df: DataFrame) -> Callable[[], tuple[str, int]]:
+        def run() -> tuple[str, int]:
+            staging.write(df, name, "replace")
+            return name, staging.row_count(name)
+
+        return run
+
+    return _concurrently([stage(n, df) for n, df in rollup.summary_tables(r, dim).items()])
 
 
 def _result(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
@@ -92,15 +109,21 @@ def full_refresh(
     overview = profile.overview(counts_raw, "hourly_counts", unique_key=["id"]).unionByName(
         profile.overview(sensors_raw, "sensor_locations", unique_key=["sensor_id"])
     )
-    staging.write(overview, "profile_overview", "replace")
-    staging.write(profile.numeric_summary(counts_raw), "profile_numeric", "replace")
     missing = profile.missing_counts(counts_raw, "hourly_counts").unionByName(
         profile.missing_counts(sensors_raw, "sensor_locations")
     )
-    staging.write(missing, "profile_missing_counts", "replace")
-
-    staging.write(prepare.enrich_counts(counts_raw), FACT_TABLE, "replace")
-    staging.write(prepare.sensor_dimension(sensors_raw), SENSOR_TABLE, "replace")
+    # Profiles read the raw inputs and gate nothing, so they run beside the
+    # staging of the cleaned tables.
+    _concurrently(
+        [
+            lambda: staging.write(overview, "profile_overview", "replace"),
+            lambda: staging.write(profile.numeric_summary(counts_raw), "profile_numeric", "replace"),
+            lambda: staging.write(missing, "profile_missing_counts", "replace"),
+            lambda: staging.write(prepare.enrich_counts(counts_raw), FACT_TABLE, "replace"),
+            lambda: staging.write(prepare.sensor_dimension(sensors_raw), SENSOR_TABLE, "replace"),
+        ],
+        workers=5,
+    )
     counts = [(FACT_TABLE, staging.row_count(FACT_TABLE)), (SENSOR_TABLE, staging.row_count(SENSOR_TABLE))]
     return _result(spark, counts + _stage_summaries(staging, periods))
 
@@ -120,8 +143,12 @@ def incremental_refresh(
     the staged table it replaces, the staging area checkpoints it first.
     """
     staging = staging or Staging(spark)
-    staging.write(merge_counts(counts_base, pages), FACT_TABLE, "replace")
-    staging.write(merge_sensors(sensors_base, pages), SENSOR_TABLE, "replace")
+    _concurrently(
+        [
+            lambda: staging.write(merge_counts(counts_base, pages), FACT_TABLE, "replace"),
+            lambda: staging.write(merge_sensors(sensors_base, pages), SENSOR_TABLE, "replace"),
+        ]
+    )
     counts = [(FACT_TABLE, staging.row_count(FACT_TABLE)), (SENSOR_TABLE, staging.row_count(SENSOR_TABLE))]
     return _result(spark, counts + _stage_summaries(staging, periods))
 
