@@ -28,7 +28,7 @@ def dimension(spark: SparkSession, folder: str) -> DataFrame:
     return prepare.sensor_dimension(tables.sensor_locations(spark, folder))
 
 
-# DuckDB building blocks for the reference SQL of the jobs.  They restate
+# DuckDB building blocks for the check SQL of the jobs.  They restate
 # the definitions independently: the date key from the first ten
 # characters, the day type from the weekday text, the cleaned sensor table.
 DUCK_FACT = r"""

@@ -1,4 +1,4 @@
-"""Every job that has reference SQL returns what DuckDB computes from the same tables."""
+"""Every job with check SQL returns what DuckDB computes from the same tables."""
 
 import importlib
 
@@ -29,10 +29,10 @@ def test_cases_found():
 
 
 @pytest.mark.parametrize("job,sql", CASES)
-def test_matches_reference_sql(spark, sf001, job, sql):
+def test_matches_duckdb(spark, sf001, job, sql):
     assert_same(job(spark, sf001), sql, sf001)
 
 
 @pytest.mark.parametrize("job,sql", CASES)
-def test_matches_reference_sql_on_odd_rows(spark, odd, job, sql):
+def test_matches_duckdb_on_odd_rows(spark, odd, job, sql):
     assert_same(job(spark, odd), sql, odd)

@@ -109,7 +109,7 @@ def test_repeating_a_period_changes_nothing(fact, dim):
     assert a == b
 
 
-# Published means and their difference and percent, from the reference's result tables.
+# Published summary values: the two means of a sensor, their difference and the percent.
 PUBLISHED = [
     ("first", 41, 1864.0226925884149, 405.57519209659716, 1458.4475004918177, 78.24193912932421),
     ("first", 57, 838.9057971014493, 83.28723870779126, 755.618558393658, 90.07191999440678),
