@@ -205,14 +205,22 @@ def _raw_range(fact: DataFrame, lo: str | None, hi: str | None) -> Column | None
     return P.raw_text_range("date_time", lo, hi)
 
 
+def average_where(fact: DataFrame, dim: DataFrame, predicate: Column | str) -> DataFrame:
+    """Mean count per sensor over the rows a caller predicate keeps, with sensor attributes.
+
+    ``predicate`` is a Column or a SQL expression over the fact's columns;
+    rows are ordered by sensor.
+    """
+    cond = F.expr(predicate) if isinstance(predicate, str) else predicate
+    agg = average_by(_with_sensor(fact), ["sensor_id"], where=cond)
+    return attach(agg, dim).select("sensor_id", AVG, *ATTRS).orderBy("sensor_id")
+
+
 def average_in_periods(fact: DataFrame, dim: DataFrame, periods: P.Periods = P.RESTRICTION_PERIODS) -> DataFrame:
     """Mean count per sensor over rows inside any period, ordered by sensor."""
-    src = _with_sensor(fact).where(P.during("date_key", periods))
+    cond = P.during("date_key", periods)
     pre = _raw_range(fact, P.first_start(periods), P.last_end(periods))
-    if pre is not None:
-        src = src.where(pre)
-    agg = average_by(src, ["sensor_id"])
-    return attach(agg, dim).select("sensor_id", AVG, *ATTRS).orderBy("sensor_id")
+    return average_where(fact, dim, cond if pre is None else cond & pre)
 
 
 def peak_hour(profile_by_day: DataFrame) -> DataFrame:

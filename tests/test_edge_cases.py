@@ -153,3 +153,10 @@ def test_date_key_and_day_type(spark):
     )
     got = {r.id: (r.date_key, r.day_type) for r in prepare.enrich_counts(df).collect()}
     assert got == {1: ("20210720", "Weekend"), 2: (None, "Weekday"), 3: (None, None), 4: (None, "Weekend")}
+
+
+def test_average_where_takes_sql_text_or_columns(fact, dim):
+    a = summaries.average_where(fact, dim, "date_key >= '20210101'").collect()
+    b = summaries.average_where(fact, dim, F.col("date_key") >= "20210101").collect()
+    assert a == b
+    assert [(r.sensor_id, r.avg_hourly_counts) for r in a] == [(1, 100 / 3), (2, 30.0), (3, 30.0)]
