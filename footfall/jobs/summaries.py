@@ -20,7 +20,7 @@ def stage_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
 
     Every raw row is kept, copies included; the staged table is replaced.
     """
-    return Staging(spark).write(common.fact(spark, folder), "pedestrian_per_hour", "replace")
+    return Staging(spark).write(common.fact(spark, folder), "pedestrian_per_hour", "replace", sort_within=["date_key"])
 
 
 STAGE_HOURLY_COUNTS_SQL = "WITH " + DUCK_FACT + " SELECT * EXCLUDE (hour) FROM fact"

@@ -119,7 +119,7 @@ def full_refresh(
             lambda: staging.write(overview, "profile_overview", "replace"),
             lambda: staging.write(profile.numeric_summary(counts_raw), "profile_numeric", "replace"),
             lambda: staging.write(missing, "profile_missing_counts", "replace"),
-            lambda: staging.write(prepare.enrich_counts(counts_raw), FACT_TABLE, "replace"),
+            lambda: staging.write(prepare.enrich_counts(counts_raw), FACT_TABLE, "replace", sort_within=["date_key"]),
             lambda: staging.write(prepare.sensor_dimension(sensors_raw), SENSOR_TABLE, "replace"),
         ],
         workers=5,
@@ -145,7 +145,7 @@ def incremental_refresh(
     staging = staging or Staging(spark)
     _concurrently(
         [
-            lambda: staging.write(merge_counts(counts_base, pages), FACT_TABLE, "replace"),
+            lambda: staging.write(merge_counts(counts_base, pages), FACT_TABLE, "replace", sort_within=["date_key"]),
             lambda: staging.write(merge_sensors(sensors_base, pages), SENSOR_TABLE, "replace"),
         ]
     )

@@ -37,8 +37,14 @@ class Staging:
         name: str,
         if_exists: str = "fail",
         partition_by: Iterable[str] | None = None,
+        sort_within: Iterable[str] | None = None,
     ) -> DataFrame:
-        """Write ``df`` as table ``name`` and return the table read back."""
+        """Write ``df`` as table ``name`` and return the table read back.
+
+        ``sort_within`` sorts each task's rows before writing (no shuffle),
+        so Parquet row-group statistics on those columns let later range
+        filters skip data.
+        """
         if if_exists not in MODES:
             raise ValueError(f"if_exists must be one of {sorted(MODES)}")
         target = self.path(name)
@@ -47,6 +53,8 @@ class Staging:
             # input; a reliable checkpoint materialises the rows elsewhere.
             checkpoint_dir(self.spark)
             df = df.checkpoint(eager=True)
+        if sort_within:
+            df = df.sortWithinPartitions(*sort_within)
         writer = df.write.mode(MODES[if_exists])
         if partition_by:
             writer = writer.partitionBy(*partition_by)

@@ -30,3 +30,11 @@ def test_fact_scan_reads_only_needed_columns(spark, sf001):
     df = ops.rank_by_period(common.fact(spark, sf001), common.dimension(spark, sf001), "day")
     plan = _formatted(df)
     assert "ReadSchema: struct<day:string,sensor_id:bigint,hourly_counts:bigint>" in plan
+
+
+def test_date_filters_on_the_staged_fact_reach_the_scan(spark, sf001):
+    from pyspark.sql import functions as F
+
+    staged = summaries.stage_hourly_counts(spark, sf001)
+    plan = _formatted(staged.where(F.col("date_key") < "20200331").groupBy("sensor_id").count())
+    assert "LessThan(date_key,20200331)" in plan
