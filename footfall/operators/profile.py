@@ -57,6 +57,49 @@ def overview(df: DataFrame, table_name: str, unique_key: Sequence[str] | None =
     )
 
 
+def overview_with_missing(df: DataFrame, table_name: str, unique_key: Sequence[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """:func:`overview` and :func:`missing_counts` of one table from a single pass.
+
+    Per-column null counts ride along in the aggregation that counts
+    distinct rows, so the table is scanned once for both profiles.  The
+    one-row result is checkpointed, so the two outputs do not re-run it.
+    """
+    from footfall.session import checkpoint_dir
+
+    cols = df.columns
+    nulls = [F.col(c).isNull().cast("long") for c in cols]
+    keys = list(unique_key) if unique_key else cols
+    per_row = df.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("__n"), *[F.sum(x).alias(f"__m{i}") for i, x in enumerate(nulls)]
+    )
+    checkpoint_dir(df.sparkSession)
+    wide = per_row.agg(
+        F.coalesce(F.sum("__n"), F.lit(0)).cast("long").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_distinct"),
+        *[F.coalesce(F.sum(f"__m{i}"), F.lit(0)).cast("long").alias(f"__m{i}") for i in range(len(cols))],
+    ).checkpoint(eager=True)
+    missing_cells = sum((F.col(f"__m{i}") for i in range(len(cols))), F.lit(0).cast("long"))
+    over = wide.select(
+        F.lit(table_name).alias("table_name"),
+        "n_rows",
+        F.lit(len(cols)).cast("int").alias("n_columns"),
+        missing_cells.alias("missing_cells"),
+        (F.col("n_rows") - F.col("n_distinct")).alias("duplicate_rows"),
+    )
+    rows = F.array(
+        *[
+            F.struct(
+                F.lit(table_name).alias("table_name"),
+                F.lit(c).alias("column_name"),
+                F.col(f"__m{i}").alias("n_missing"),
+                (F.col("n_rows") - F.col(f"__m{i}")).alias("n_present"),
+            )
+            for i, c in enumerate(cols)
+        ]
+    )
+    return over, wide.select(F.inline(rows))
+
+
 def numeric_summary(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Distinct, missing, min, max, mean, negatives and zeros per numeric column."""
     vc = value_counts(df, cols, "bigint")

@@ -106,19 +106,20 @@ def full_refresh(
     Profiles are staged too (``profile_*``) but gate nothing.
     """
     staging = staging or Staging(spark)
-    overview = profile.overview(counts_raw, "hourly_counts", unique_key=["id"]).unionByName(
-        profile.overview(sensors_raw, "sensor_locations", unique_key=["sensor_id"])
-    )
-    missing = profile.missing_counts(counts_raw, "hourly_counts").unionByName(
-        profile.missing_counts(sensors_raw, "sensor_locations")
-    )
+
+    def profile_tables() -> None:
+        # One pass per raw table yields both its overview and its null counts.
+        c_over, c_miss = profile.overview_with_missing(counts_raw, "hourly_counts", unique_key=["id"])
+        s_over, s_miss = profile.overview_with_missing(sensors_raw, "sensor_locations", unique_key=["sensor_id"])
+        staging.write(c_over.unionByName(s_over), "profile_overview", "replace")
+        staging.write(c_miss.unionByName(s_miss), "profile_missing_counts", "replace")
+
     # Profiles read the raw inputs and gate nothing, so they run beside the
     # staging of the cleaned tables.
     _concurrently(
         [
-            lambda: staging.write(overview, "profile_overview", "replace"),
+            profile_tables,
             lambda: staging.write(profile.numeric_summary(counts_raw), "profile_numeric", "replace"),
-            lambda: staging.write(missing, "profile_missing_counts", "replace"),
             lambda: staging.write(prepare.enrich_counts(counts_raw), FACT_TABLE, "replace", sort_within=["date_key"]),
             lambda: staging.write(prepare.sensor_dimension(sensors_raw), SENSOR_TABLE, "replace"),
         ],

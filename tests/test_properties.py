@@ -35,3 +35,13 @@ def test_one_scan_decline_equals_two_averages_and_a_comparison(spark, sf01):
     got = {r.sensor_id: tuple(r) for r in one_scan.where(F.col("precovid_avg_hourly_counts").isNotNull() & F.col("lockdown_avg_hourly_counts").isNotNull()).collect()}
     want = {r.sensor_id: tuple(r) for r in composed.select(*cols).collect()}
     assert got == want and len(got) > 0
+
+
+def test_single_pass_profiles_equal_separate_ones(spark, sf001):
+    from footfall.operators import profile
+    from footfall.sources import tables
+
+    counts = tables.hourly_counts(spark, sf001)
+    over, miss = profile.overview_with_missing(counts, "hourly_counts", unique_key=["id"])
+    assert sorted(map(tuple, over.collect())) == sorted(map(tuple, profile.overview(counts, "hourly_counts", ["id"]).collect()))
+    assert sorted(map(tuple, miss.collect())) == sorted(map(tuple, profile.missing_counts(counts, "hourly_counts").collect()))
