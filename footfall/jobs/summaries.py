@@ -212,3 +212,24 @@ r AS (SELECT *, row_number() OVER (PARTITION BY sensor_id, day ORDER BY avg_hour
 SELECT sensor_id, day, time AS peak_time, avg_hourly_counts AS peak_avg_hourly_counts, sensor_description
 FROM r WHERE rn = 1"""
 )
+
+
+def hourly_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Sum, non-null count and rows per (sensor, weekday, month, day type, hour, period flags).
+
+    The one pass over the readings from which every summary table can be
+    re-formed exactly (means as sum / count).
+    """
+    from footfall.operators import rollup
+
+    return rollup.rollup(common.fact(spark, folder))
+
+
+HOURLY_ROLLUP_SQL = "WITH " + DUCK_FACT + f"""
+SELECT sensor_id, day, month, day_type, time,
+       coalesce(date_key < '20200331', false) AS is_before,
+       coalesce({DUCK_PERIODS}, false) AS is_during,
+       coalesce(date_key > '20211021', false) AS is_after,
+       sum(hourly_counts)::BIGINT AS s, count(hourly_counts) AS c, count(*) AS n
+FROM fact WHERE sensor_id IS NOT NULL
+GROUP BY ALL"""
