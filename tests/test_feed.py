@@ -130,3 +130,12 @@ def test_resumed_load_equals_one_load(spark, tmp_path, committed):
     load.run(pages)
     got = load.result().select(*HEADER).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(_expected(), key=repr)
+
+
+@pytest.mark.parametrize("committed", [0, 2, 9])
+def test_resume_job_on_the_recorded_download(spark, sf01, committed):
+    from footfall.jobs import feeds
+
+    got = feeds.resume_feed_load(spark, sf01, committed)
+    want = feeds.load_feed_pages(spark, sf01)
+    assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)

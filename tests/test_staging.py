@@ -89,3 +89,16 @@ def test_full_refresh_twice_gives_identical_tables(spark, sf001, tmp_path):
     second = _rows(refresh.full_refresh(spark, counts, sensors, staging))
     assert first == second and len(first) == 8
     assert all(_rows(staging.table(t)) == snap[t] for t in refresh.SUMMARY_TABLES)
+
+
+def test_incremental_refresh_twice_gives_identical_tables(spark, sf001, tmp_path):
+    from footfall.jobs import common
+    from footfall.plans import refresh
+
+    staging = Staging(spark, str(tmp_path / "s"))
+    args = (tables.hourly_counts(spark, sf001), common.dimension(spark, sf001), tables.feed_pages(spark, sf001))
+    first = _rows(refresh.incremental_refresh(spark, *args, staging=staging))
+    snap = {t: _rows(staging.table(t)) for t in (refresh.FACT_TABLE, refresh.SENSOR_TABLE) + refresh.SUMMARY_TABLES}
+    second = _rows(refresh.incremental_refresh(spark, *args, staging=staging))
+    assert first == second and len(first) == 8
+    assert all(_rows(staging.table(t)) == rows for t, rows in snap.items())
