@@ -102,3 +102,19 @@ def test_incremental_refresh_twice_gives_identical_tables(spark, sf001, tmp_path
     second = _rows(refresh.incremental_refresh(spark, *args, staging=staging))
     assert first == second and len(first) == 8
     assert all(_rows(staging.table(t)) == rows for t, rows in snap.items())
+
+
+def test_incremental_refresh_over_the_staged_tables(spark, sf001, tmp_path):
+    from footfall.jobs import common
+    from footfall.plans import refresh
+
+    a = Staging(spark, str(tmp_path / "a"))
+    b = Staging(spark, str(tmp_path / "b"))
+    pages = tables.feed_pages(spark, sf001)
+    refresh.incremental_refresh(spark, tables.hourly_counts(spark, sf001), common.dimension(spark, sf001), pages, staging=a)
+    refresh.full_refresh(spark, tables.hourly_counts(spark, sf001), tables.sensor_locations(spark, sf001), staging=b)
+    raw_cols = [c for c in tables.hourly_counts(spark, sf001).columns]
+    # Apply the same download on top of what b staged: the plan reads the tables it replaces.
+    refresh.incremental_refresh(spark, b.table(refresh.FACT_TABLE).select(*raw_cols), b.table(refresh.SENSOR_TABLE), pages, staging=b)
+    for t in (refresh.FACT_TABLE, refresh.SENSOR_TABLE) + refresh.SUMMARY_TABLES:
+        assert _rows(b.table(t)) == _rows(a.table(t)), t
