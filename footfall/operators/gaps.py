@@ -29,18 +29,31 @@ def hourly_readings(readings: DataFrame, sensors: DataFrame) -> DataFrame:
         readings.withColumn("hour", text.hour_of("date_time"))
         .where(F.col("hour").isNotNull() & F.col("sensor_id").isNotNull())
         .groupBy("sensor_id", "hour")
-        .agg(F.max(F.struct("id", "hourly_counts")).alias("r"))
-        .select("sensor_id", "hour", F.col("r.hourly_counts").alias("hourly_counts"))
+        .agg(F.max_by("hourly_counts", "id").alias("hourly_counts"))
     )
     return latest.join(registered_ids(sensors), "sensor_id", "left_semi")
 
 
 def dense_series(hourly: DataFrame) -> DataFrame:
-    """Every hour from each sensor's first to last reading; gaps have present = false."""
-    bounds = hourly.groupBy("sensor_id").agg(F.min("hour").alias("lo"), F.max("hour").alias("hi"))
-    grid = bounds.select("sensor_id", F.explode(F.sequence("lo", "hi", _one_hour())).alias("hour"))
-    return grid.join(hourly.withColumn("present", F.lit(True)), ["sensor_id", "hour"], "left").select(
-        "sensor_id", "hour", "hourly_counts", F.coalesce("present", F.lit(False)).alias("present")
+    """Every hour from each sensor's first to last reading; gaps have present = false.
+
+    Each reading emits its own hour and the empty hours up to the next
+    reading of its sensor (a ``lead`` over that sensor's hours), so the
+    readings are scanned once and no join against a generated grid is
+    needed.
+    """
+    w = Window.partitionBy("sensor_id").orderBy("hour")
+    nxt = hourly.withColumn("next_hour", F.lead("hour").over(w))
+    last = F.coalesce(F.col("next_hour") - _one_hour(), F.col("hour"))
+    spread = nxt.select(
+        "sensor_id",
+        F.col("hour").alias("read_hour"),
+        "hourly_counts",
+        F.explode(F.sequence(F.col("hour"), last, _one_hour())).alias("hour"),
+    )
+    present = F.col("hour") == F.col("read_hour")
+    return spread.select(
+        "sensor_id", "hour", F.when(present, F.col("hourly_counts")).alias("hourly_counts"), present.alias("present")
     )
 
 
