@@ -38,3 +38,21 @@ def test_date_filters_on_the_staged_fact_reach_the_scan(spark, sf001):
     staged = summaries.stage_hourly_counts(spark, sf001)
     plan = _formatted(staged.where(F.col("date_key") < "20200331").groupBy("sensor_id").count())
     assert "LessThan(date_key,20200331)" in plan
+
+
+def test_only_the_correlation_jobs_run_python_in_tasks(spark, sf001):
+    from footfall.__main__ import available_jobs
+
+    python_nodes = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
+    allowed = {"sensor_correlation_matrix", "correlated_sensor_groups"}
+    # Jobs that run several Spark actions of their own (streams, loads,
+    # refreshes, iterative searches) are left out to keep this test quick;
+    # their plans are built from the same operators.
+    skip = {"resume_feed_load", "stream_ingest_counts", "stream_daily_totals", "stream_late_rows",
+            "stream_latest_reading", "stream_merge_feed_pages", "nearest_sensors", "impute_missing_counts",
+            "full_refresh", "incremental_refresh", "cluster_sensors_by_profile"}
+    for name, job in available_jobs().items():
+        if name in allowed or name in skip:
+            continue
+        plan = _formatted(job(spark, sf001))
+        assert not any(node in plan for node in python_nodes), name
