@@ -24,18 +24,26 @@ SYMBOLS = b"#*$%&|<>"
 BLANKS = b" \t\n\v\f\r"
 UPPER = re.compile(r"[A-ZÀ-ÖØ-Þ]")
 LOWER = re.compile(r"[a-zß-öø-ÿ]")
+#: A word of letters with at most one punctuation mark after it.
+PLAIN = re.compile(r"(?<!\S)[^\W\d_]+[.,;:!?]?(?!\S)")
+#: The end of a sentence.
+STOPS = re.compile(r"\w[.!?](?!\S)")
 
 GOOD, BAD, ABSTAIN = 2, 1, 0
+#: Never reached: the rule doesn't vote for good text.
+NEVER = -1.0
 #: Name of each rule with the value up to which it votes for good text, and the one from which it votes for bad.
+#: Most rules only know signs of bad text; lacking one sign says little, so they abstain then.
 RULES = {
-    "symbols_per_word": (0.05, 0.3),
-    "bare_symbol_share": (0.02, 0.2),
-    "exclamations_per_word": (0.05, 0.4),
-    "capital_share": (0.25, 0.6),
-    "repeated_window_share": (0.1, 0.3),
-    "same_as_word_before_share": (0.03, 0.25),
-    "repeated_line_share": (0.1, 0.5),
-    "odd_word_length": (3.0, 8.0),
+    "odd_word_share": (0.08, 0.25),
+    "words_per_sentence": (60.0, 250.0),
+    "symbols_per_word": (NEVER, 0.25),
+    "bare_symbol_share": (NEVER, 0.15),
+    "exclamations_per_word": (NEVER, 0.4),
+    "capital_share": (NEVER, 0.6),
+    "repeated_window_share": (NEVER, 0.3),
+    "same_as_word_before_share": (NEVER, 0.15),
+    "repeated_line_share": (NEVER, 0.5),
 }
 PATTERNS = 3 ** len(RULES)
 
@@ -67,6 +75,8 @@ def measure(text: str | None) -> tuple[tuple[int, ...], tuple[float, ...]]:
     capitals = len(UPPER.findall(text))
     letters = capitals + len(LOWER.findall(text))
     values = (
+        1 - len(PLAIN.findall(text)) / n,
+        n / max(0.5, len(STOPS.findall(text))),
         symbols / n,
         len([w for w in words if len(w) == 1 and w in SYMBOLS]) / n,
         data.count(b"!") / n,
@@ -74,7 +84,6 @@ def measure(text: str | None) -> tuple[tuple[int, ...], tuple[float, ...]]:
         repeated / n,
         len([1 for a, b in zip(words, words[1:], strict=False) if a == b]) / n,
         1 - len(set(lines)) / len(lines),
-        abs(chars / n - 6),
     )
     return (n, chars, symbols, len(lines) - len(set(lines)), repeated), values
 
@@ -95,23 +104,27 @@ def votes_of(pattern: np.ndarray) -> np.ndarray:
 def estimate(votes: np.ndarray, counts: np.ndarray, rounds: int = 200) -> tuple[np.ndarray, np.ndarray]:
     """Posterior probability of good text for each pattern, and the rules' accuracies.
 
-    A rule is right with the same probability for good and bad text; it starts
-    at 0.8, and some votes of that accuracy are added throughout, so that few
-    documents can't turn it around.
+    For good and for bad text apart, every rule has its chances to vote for
+    good, for bad, or to abstain.  At first a pattern counts as bad as far as
+    its votes say so.  Ten documents of typical votes are added to either side
+    throughout, so that a few documents can't turn a rule around.
     """
-    voted, says_good = votes != ABSTAIN, votes == GOOD
-    accuracy, prior = np.full(votes.shape[1], 0.8), 0.8
+    cast = np.stack([votes == v for v in (ABSTAIN, BAD, GOOD)]).astype(float)
+    typical = np.array([[0.60, 0.35, 0.05], [0.60, 0.01, 0.39]])
+    against, in_favour = cast[1].sum(axis=1), cast[2].sum(axis=1)
+    posterior = (in_favour + 1) / (in_favour + 3 * against + 1.2)
     for _ in range(rounds):
-        weight = np.log(accuracy / (1 - accuracy))
-        odds = np.log(prior / (1 - prior)) + (voted * np.where(says_good, weight, -weight)).sum(axis=1)
-        posterior = 1 / (1 + np.exp(-np.clip(odds, -500, 500)))
-        right = np.where(says_good, posterior[:, None], 1 - posterior[:, None]) * voted
-        before = accuracy
-        accuracy = ((counts @ right + 8) / (counts @ voted + 10)).clip(0.51, 0.99)
-        prior = float(((counts @ posterior + 8) / (counts.sum() + 10)).clip(0.05, 0.99))
-        if np.abs(accuracy - before).max() < 1e-9:
+        share = np.stack([1 - posterior, posterior]) * counts
+        seen = np.einsum("sp,vpr->svr", share, cast) + 10 * typical[:, :, None]
+        chances = seen / seen.sum(axis=1, keepdims=True)
+        prior = (share.sum(axis=1) + [2, 8]) / (counts.sum() + 10)
+        fit = np.log(prior)[:, None] + np.einsum("vpr,svr->sp", cast, np.log(chances))
+        before, posterior = posterior, 1 / (1 + np.exp(np.clip(fit[0] - fit[1], -500, 500)))
+        if np.abs(posterior - before).max() < 1e-9:
             break
-    return posterior, accuracy
+    right = prior[0] * chances[0, 1] + prior[1] * chances[1, 2]
+    wrong = prior[0] * chances[0, 2] + prior[1] * chances[1, 1]
+    return posterior, right / (right + wrong)
 
 
 def judge_documents(docs: DataFrame, keep_from: float = 0.5, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
