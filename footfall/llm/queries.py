@@ -9,6 +9,7 @@ from footfall.llm.chat_format import format_conversations
 from footfall.llm.packing import pack_documents
 from footfall.llm.quality_votes import judge_documents
 from footfall.llm.scratch import new_folder
+from footfall.llm.substring_dedup import remove_repeated_passages
 from footfall.llm.token_files import read_token_files, write_token_files
 from footfall.llm.tokens import tokenizer_path
 from footfall.llm.top_k_search import top_k
@@ -49,3 +50,8 @@ def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
 def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Render all conversations that no longer one begins with."""
     return format_conversations(table(spark, sf_dir, "conversations"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove passages of 20 words from all documents that occur earlier among them."""
+    return remove_repeated_passages(table(spark, sf_dir, "documents")).drop("kept_text")
