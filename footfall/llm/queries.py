@@ -10,6 +10,7 @@ from footfall.llm.packing import pack_documents
 from footfall.llm.quality_votes import judge_documents
 from footfall.llm.scratch import new_folder
 from footfall.llm.substring_dedup import remove_repeated_passages
+from footfall.llm.suffix_merge import remove_all_repeats
 from footfall.llm.token_files import read_token_files, write_token_files
 from footfall.llm.tokens import tokenizer_path
 from footfall.llm.top_k_search import top_k
@@ -55,3 +56,8 @@ def formatted_chats(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove passages of 20 words from all documents that occur earlier among them."""
     return remove_repeated_passages(table(spark, sf_dir, "documents")).drop("kept_text")
+
+
+def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Remove all passages of 200 bytes from all documents that occur more than once among them."""
+    return remove_all_repeats(table(spark, sf_dir, "documents")).drop("kept_text")

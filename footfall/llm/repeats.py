@@ -59,7 +59,7 @@ def _compare(later_only: bool) -> Callable[[pa.Table], pa.Table]:
         asked = [row for row in sent if not row["sure"]]
         answers = [(row["batch"], row["docs"], row["places"]) for row in sent if row["sure"]]
         if asked:
-            keys, docs, places = (np.concatenate([np.frombuffer(r[c], t) for r in asked]) for c, t in (("keys", "u8"), ("docs", "i8"), ("places", "u4")))
+            keys, docs, places = (np.concatenate([np.frombuffer(r[c], t) for r in asked]) for c, t in (("keys", "u8"), ("docs", "i8"), ("places", "u8")))
             owner = np.repeat(np.arange(len(asked)), [len(r["keys"]) // 8 for r in asked])
             order = np.lexsort((places, docs, keys))
             keys, docs, places, owner = keys[order], docs[order], places[order], owner[order]
@@ -83,7 +83,7 @@ def _compare(later_only: bool) -> Callable[[pa.Table], pa.Table]:
 
 def _by_document(table: pa.Table) -> pa.Table:
     """The answers for one batch as one row of ascending places for each document."""
-    docs, places = (np.concatenate([np.frombuffer(x, t) for x in table[c].to_pylist()]) for c, t in (("docs", "i8"), ("places", "u4")))
+    docs, places = (np.concatenate([np.frombuffer(x, t) for x in table[c].to_pylist()]) for c, t in (("docs", "i8"), ("places", "u8")))
     order = np.lexsort((places, docs))
     docs, places = docs[order], places[order]
     starts = np.flatnonzero(np.append(True, docs[1:] != docs[:-1]))
@@ -92,14 +92,18 @@ def _by_document(table: pa.Table) -> pa.Table:
 
 
 def repeated_places(docs: DataFrame, find: Callable[[pa.RecordBatch], Found], later_only: bool) -> DataFrame:
-    """Places of repeated keys by document: doc_id, and places as little-endian unsigned 32-bit integers.
+    """Places of repeated keys by document: doc_id, and places as little-endian unsigned 64-bit integers.
 
     ``find`` gives the keys of a batch of ``docs``.  With ``later_only`` the
     first occurrence of a key, by document and place, does not count.
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = docs.mapInArrow(_sender(find, buckets), SENT)
-    answers = sent.groupBy("bucket").applyInArrow(_compare(later_only), ANSWER)
+    return by_document(sent.groupBy("bucket").applyInArrow(_compare(later_only), ANSWER))
+
+
+def by_document(answers: DataFrame) -> DataFrame:
+    """The places in answers to many batches as one row per document."""
     marks = answers.groupBy("batch").applyInArrow(_by_document, MARKS)
     # Rows that repeat a document may lie in several batches.
     return marks.groupBy("doc_id").agg(F.array_join(F.collect_list(F.hex("places")), "").alias("places")).select("doc_id", F.unhex("places").alias("places"))

@@ -40,9 +40,9 @@ def _windows(texts: pa.Array, ids: np.ndarray, length: int) -> Iterator[tuple[Fo
 
 def _together(parts: list[Found]) -> Found:
     if not parts:
-        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint32)
+        return np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.uint64)
     keys, docs, places = (np.concatenate(x) for x in zip(*parts, strict=True))
-    return keys, docs, places.astype(np.uint32)
+    return keys, docs, places.astype(np.uint64)
 
 
 def _anchors(length: int) -> Callable[[pa.RecordBatch], Found]:
@@ -64,7 +64,7 @@ def _extended(length: int) -> Callable[[pa.RecordBatch], Found]:
         for (keys, docs, places), counts, start in _windows(batch.column(1), batch.column(0).to_numpy(), length):
             near = np.zeros(len(keys), bool)
             for mark, end, count in zip(marks[start:], np.cumsum(counts), counts, strict=False):
-                anchors = np.frombuffer(mark, "<u4").astype(np.int64)
+                anchors = np.frombuffer(mark, "<u8").astype(np.int64)
                 starts = (anchors[:, None] - np.arange(PERIOD)).ravel()
                 near[end - count + starts[(starts >= 0) & (starts < count)]] = True
             chosen = near
@@ -82,7 +82,7 @@ def _remover(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Re
                 words = (text.as_py() or "").encode().split()
                 n = len(words)
                 if places.is_valid:
-                    starts = np.frombuffer(places.as_py(), "<u4")
+                    starts = np.frombuffer(places.as_py(), "<u8").astype(np.int64)
                     starts = starts[starts + length <= n]
                     depth = np.bincount(starts, minlength=n + 1) - np.bincount(starts + length, minlength=n + 1)
                     words = [words[i] for i in np.flatnonzero(np.cumsum(depth)[:n] == 0).tolist()]
