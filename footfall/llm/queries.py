@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.chat_format import format_conversations
+from footfall.llm.jaccard_join import near_duplicate_groups
 from footfall.llm.packing import pack_documents
 from footfall.llm.quality_votes import judge_documents
 from footfall.llm.scratch import new_folder
@@ -61,3 +62,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Remove all passages of 200 bytes from all documents that occur more than once among them."""
     return remove_all_repeats(table(spark, sf_dir, "documents")).drop("kept_text")
+
+
+def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Group all documents whose word shingles are nearly the same."""
+    return near_duplicate_groups(table(spark, sf_dir, "documents"))
