@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.chat_format import format_conversations
 from footfall.llm.jaccard_join import near_duplicate_groups
+from footfall.llm.language_model import score_documents
 from footfall.llm.packing import pack_documents
 from footfall.llm.quality_votes import judge_documents
 from footfall.llm.scratch import new_folder
@@ -67,3 +68,9 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents whose word shingles are nearly the same."""
     return near_duplicate_groups(table(spark, sf_dir, "documents"))
+
+
+def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score all documents with a recurrent network; a seventh of them, by a checksum of the id, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    return score_documents(table(spark, sf_dir, "documents"), held_out)
