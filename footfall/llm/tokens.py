@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 SPACE, LINE = 0x20, 0x0A
@@ -111,12 +112,12 @@ class ByteBpe:
         blank = np.append(0, np.cumsum(BLANK[data]))
         plain = blank[offsets[1:]] == blank[offsets[:-1] + 1]
         plain &= (data[offsets[:-1]] == SPACE) & (np.diff(offsets) > 1) | ~BLANK[data[offsets[:-1]]]
-        texts = pieces.cast(pa.large_string()).to_pylist()
+        texts = pieces.cast(pa.large_string())
         counts, parts, order = np.zeros(len(texts), np.int64), [], []
         easy, hard = np.flatnonzero(plain), np.flatnonzero(~plain)
         for some in np.array_split(easy, len(easy) // 20_000 + 1):
-            groups = [some[k : k + 200] for k in range(0, len(some), 200)]
-            joined = ["\n".join([texts[i] for i in group]) + "\n" for group in groups]
+            groups = pa.array(np.append(np.arange(0, len(some), 200), len(some)), pa.int32())
+            joined = [x + "\n" for x in pc.binary_join(pa.ListArray.from_arrays(groups, texts.take(pa.array(some)).cast(pa.string())), "\n").to_pylist()]
             got = [np.array(x.ids, np.uint32) for x in self.tokenizer.encode_batch_fast(joined, add_special_tokens=False)]
             if not got:
                 continue
@@ -126,7 +127,7 @@ class ByteBpe:
             parts.append(np.delete(ids, ends))
             order.append(some)
         for some in np.array_split(hard, len(hard) // 20_000 + 1):
-            for i, x in zip(some, self.tokenizer.encode_batch_fast([texts[i] for i in some], add_special_tokens=False), strict=True):
+            for i, x in zip(some, self.tokenizer.encode_batch_fast(texts.take(pa.array(some)).to_pylist(), add_special_tokens=False), strict=True):
                 counts[i] = len(x.ids)
                 parts.append(np.array(x.ids, np.uint32))
         order = np.concatenate([*order, hard])
