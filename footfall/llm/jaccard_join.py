@@ -19,15 +19,16 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from footfall.llm.groups import connected
 from footfall.llm.scratch import stage
+from footfall.llm.tokens import ranges
 from footfall.llm.words import join_hashes, mix, slices, window_hashes, word_hashes
-from footfall.operators.network import components
 
 WORDS = 3
 #: Two documents link when 100 times the shared shingles reach 90 times all of theirs.
 SHARE = 90
 RADIUS = 1 - SHARE / 100
-#: Regions up to this size are compared directly.
+#: Regions up to this size are not split further.
 SMALL = 16
 PIVOTS = 4
 
@@ -120,18 +121,22 @@ class Region:
 
     def __init__(self, sets: list[np.ndarray]) -> None:
         self.sizes = np.array([len(s) for s in sets])
-        self.all, ids = np.unique(np.concatenate(sets), return_inverse=True)
-        self.sets = np.split(ids, np.cumsum(self.sizes)[:-1])
+        self.starts = np.cumsum(self.sizes) - self.sizes
+        distinct, self.ids, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        self.mine = np.zeros(len(distinct), np.int64)
+        #: How common a set's shingles are: the text that others are copies of comes out highest.
+        self.central = np.add.reduceat(times[self.ids], self.starts) / self.sizes
         self.group = np.arange(len(sets))
         self.links: list[tuple[int, int]] = []
 
     def distances(self, pivot: int, members: np.ndarray) -> np.ndarray:
         """Distance of each member to a pivot; those within the radius are linked."""
-        mine = np.zeros(len(self.all), np.int64)
-        mine[self.sets[pivot]] = 1
-        starts = np.cumsum(self.sizes[members]) - self.sizes[members]
-        shared = np.add.reduceat(mine[np.concatenate([self.sets[m] for m in members])], starts)
-        both = self.sizes[members] + self.sizes[pivot] - shared
+        own = self.ids[self.starts[pivot] : self.starts[pivot] + self.sizes[pivot]]
+        self.mine[own] = 1
+        sizes = self.sizes[members]
+        shared = np.add.reduceat(self.mine[self.ids[ranges(self.starts[members], sizes)]], np.cumsum(sizes) - sizes)
+        self.mine[own] = 0
+        both = sizes + self.sizes[pivot] - shared
         for m in members[100 * shared >= SHARE * both]:
             if self.group[m] != self.group[pivot]:
                 self.links.append((pivot, int(m)))
@@ -143,26 +148,30 @@ class Region:
         waiting = [np.arange(len(self.sizes))]
         while waiting:
             members = waiting.pop()
-            groups, which, counts = np.unique(self.group[members], return_inverse=True, return_counts=True)
-            if len(groups) < 2:
+            if len(np.unique(self.group[members])) < 2:
                 continue
-            # Members of small groups make the best pivots: what is in one group needs no more comparing.
-            order = np.argsort(counts[which], kind="stable")
-            chosen = order[: 1 if len(members) <= SMALL else PIVOTS]
-            away = np.stack([self.distances(int(members[p]), members) for p in chosen])
-            # A pivot has met every member by now.
-            rest = np.delete(np.arange(len(members)), chosen)
-            if len(chosen) == 1:
-                waiting.append(members[rest])
+            order = np.argsort(-self.central[members], kind="stable")
+            pivots, rest = members[order[:PIVOTS]], members[order[PIVOTS:]]
+            away = np.stack([self.distances(int(p), members) for p in pivots])[:, order[PIVOTS:]]
+            if not len(rest):
                 continue
-            inside = away[:, rest] <= away[:, rest].min(axis=0) + 2 * RADIUS + 1e-9
-            home = away[:, rest].argmin(axis=0)
-            if inside.all():
-                waiting.append(members[rest])
+            # A near document of x lies at most two radii further from x's nearest pivot than from its own.
+            inside = away <= away.min(axis=0) + 2 * RADIUS + 1e-9
+            if len(rest) > SMALL and inside.sum() <= 1.5 * len(rest) and inside.sum(axis=1).max() <= 0.8 * len(rest):
+                waiting += [rest[k] for k in inside if k.any()]
             else:
-                waiting += [members[rest[inside[k]]] for k in range(len(chosen)) if (home == k).any()]
+                self.compare(rest, away)
         return self.links
 
+    def compare(self, members: np.ndarray, away: np.ndarray) -> None:
+        """Compare members of different groups whose distances to all pivots differ by the radius at most."""
+        for k in range(len(members) - 1):
+            near = self.group[members[k + 1 :]] != self.group[members[k]]
+            for distance in away:
+                near &= np.abs(distance[k + 1 :] - distance[k]) <= RADIUS + 1e-9
+            if near.any():
+                self.distances(int(members[k]), members[k + 1 :][near])
+
 
 def _join_region(table: pa.Table) -> pa.Table:
     nodes = table["node"].to_pylist()
@@ -191,15 +200,13 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     sent = docs.select(F.lit(0), "text").mapInArrow(_send(buckets), "bucket int, keys binary, nodes binary")
     pairs = stage(sent.groupBy("bucket").applyInArrow(_pair_up, "src long, dst long").distinct(), "segment-pairs")
-    ends = pairs.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    regions = components(ends, pairs).select(F.col("id").alias("node"), F.col("label").alias("region"))
+    regions = connected(pairs).select(F.col("id").alias("node"), F.col("label").alias("region"))
     # One text for each set that needs comparing.
     chosen = described.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(regions, "node", "left_semi")
     texts = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
     sets = texts.mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]).join(regions, "node")
     links = stage(sets.groupBy("region").applyInArrow(_join_region, "src long, dst long"), "near-duplicates")
-    linked = links.select(F.explode(F.array("src", "dst")).alias("id")).distinct()
-    groups = components(linked, links).select(F.col("id").alias("node"), "label")
+    groups = connected(links).select(F.col("id").alias("node"), "label")
     least = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     least = least.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))
     named = least.groupBy("label").agg(F.min("least").alias("component_id"))
