@@ -79,18 +79,32 @@ def _load(data: bytes) -> Weights:
         return dict(file)
 
 
-def _trainer(weights: Weights, counts: Counts, start: int, round_: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _picker(counts: Counts, rounds: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """For each text and round, the network's numbers of two windows in a row from anywhere in the text."""
+
+    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        random = np.random.default_rng(TaskContext.get().partitionId())
+        for batch in batches:
+            found = []
+            for words in token_lists(batch.column(0)):
+                words = np.append(END, words)
+                for at in random.integers(0, max(1, len(words) - WINDOWS * WINDOW), rounds):
+                    found.append(words[at : at + WINDOWS * WINDOW + 1])
+            ids = counts.find(np.concatenate(found))[0].astype("<u2") if found else np.empty(0, "<u2")
+            ends = np.cumsum([len(x) for x in found], dtype=np.int64)
+            parts = [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=False)]
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts)) % rounds, pa.int32()), pa.array(parts, pa.binary())], names=["round", "words"])
+
+    return pick
+
+
+def _trainer(weights: Weights, round_: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         random, own = np.random.default_rng([round_, task]), {k: v.copy() for k, v in weights.items()}
         optimiser, seen = Adam(own, 0.01 / (1 + round_)), 0
         for batch in batches:
-            texts = []
-            for words in token_lists(batch.column(0)):
-                # Two windows in a row from anywhere in the text.
-                ids = np.append(start, counts.find(words)[0])
-                at = int(random.integers(0, max(1, len(ids) - WINDOWS * WINDOW)))
-                texts.append(ids[at : at + WINDOWS * WINDOW + 1])
+            texts = [np.frombuffer(x, "<u2").astype(np.int64) for x in batch.column(0).to_pylist()]
             for group in np.array_split(random.permutation(len(texts)), -(-len(texts) // TOGETHER) or 1):
                 lines = np.full((len(group), WINDOWS * WINDOW + 1), -1)
                 for k, i in enumerate(group):
@@ -196,8 +210,9 @@ def score_documents(docs: DataFrame, held_out: Column, rounds: int = 3, id_col:
     others, kinds = total - shares[1:].sum(), distinct - int((known.ids > 0).sum())
     shares[0] = others
     weights = new_weights(shares)
+    windows = stage(training.mapInArrow(_picker(known, rounds), "round int, words binary"), "training-windows")
     for round_ in range(rounds if total else 0):
-        trained = training.mapInArrow(_trainer(weights, known, start, round_), "part int, n double, weights binary")
+        trained = windows.where(F.col("round") == round_).select("words").mapInArrow(_trainer(weights, round_), "part int, n double, weights binary")
         # At most 16 rows of weights.
         found = trained.groupBy("part").applyInArrow(_average, "part int, n double, weights binary").collect()
         weights = average([(r["n"], bytes(r["weights"])) for r in found])[1]
