@@ -34,8 +34,9 @@ def _sender(find: Callable[[pa.RecordBatch], Found], buckets: int) -> Callable:
             keys, docs, places = find(batch)
             order = np.lexsort((places, docs, keys))
             keys, docs, places = keys[order], docs[order], places[order]
-            again = np.append(False, keys[1:] == keys[:-1])
-            sure = again & np.append(False, again[:-1])
+            again, sure = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
+            again[1:] = keys[1:] == keys[:-1]
+            sure[1:] = again[1:] & again[:-1]
             name = task << 24 | number
             rows = []
             if sure.any():
