@@ -6,10 +6,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Full form of a reading's start time, e.g. 2020-03-31T08:00:00.000 (no zone).
-DATE_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}$"
-DATE_PART_REGEX = r"^\d{4}-\d{2}-\d{2}$"
+DATE_TIME_REGEX = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{3}\z"
+DATE_PART_REGEX = r"^\d{4}-\d{2}-\d{2}\z"
 # A cleaned location reads "(latitude, longitude)".
-POINT_REGEX = r"^\((-?\d+(?:\.\d+)?), (-?\d+(?:\.\d+)?)\)$"
+POINT_REGEX = r"^\((-?\d+(?:\.\d+)?), (-?\d+(?:\.\d+)?)\)\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -9,6 +9,7 @@ from footfall.functions import periods as P
 from footfall.jobs import common
 from footfall.jobs.common import DUCK_DIM, DUCK_DISTINCT_FACT, DUCK_PERIODS
 from footfall.operators import prepare, quality
+from footfall.plans.refresh import FACT_COLUMNS, FACT_TABLE
 from footfall.plans.staging import Staging
 from footfall.sources import tables
 
@@ -19,20 +20,18 @@ KEYED = ["date_time", "sensor_id"]
 def validate_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Split readings into valid ones and a quarantine, recording every failed check.
 
-    One pass writes both parts as a single table partitioned by ``verdict``;
-    the valid part is exposed as ``pedestrian_per_hour_valid`` and the
-    rejected part, with its reasons, as ``quarantine``.  Returns one row per
-    rejected reading and failed check.
+    Valid readings, with their date key and day type, become the staged fact
+    ``pedestrian_per_hour``; rejected ones go to the table ``quarantine`` with
+    the checks they failed.  Returns one row per rejected reading and failed
+    check.
     """
     readings = prepare.distinct_readings(tables.hourly_counts(spark, folder))
     checked = quality.with_failed_checks(readings, tables.sensor_locations(spark, folder))
-    checked = checked.withColumn("verdict", F.when(F.size("failed") == 0, "valid").otherwise("rejected"))
     staging = Staging(spark)
-    staging.write(checked, "hourly_counts_checked", "replace", partition_by=["verdict"])
-    both = staging.table("hourly_counts_checked")
-    both.where(F.col("verdict") == "valid").drop("failed", "verdict").createOrReplaceTempView("pedestrian_per_hour_valid")
-    rejected = both.where(F.col("verdict") == "rejected").drop("verdict")
-    rejected.createOrReplaceTempView("quarantine")
+    both = staging.write(checked, "hourly_counts_checked", "replace")
+    valid = prepare.enrich_counts(both.where(F.size("failed") == 0)).select(*FACT_COLUMNS)
+    staging.write(valid, FACT_TABLE, "replace", sort_within=["date_key"])
+    rejected = staging.write(both.where(F.size("failed") > 0), "quarantine", "replace")
     return rejected.select("id", F.explode("failed").alias("reason"))
 
 

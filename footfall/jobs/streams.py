@@ -9,11 +9,11 @@ production the same functions read a landing folder that files arrive in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from footfall import schemas
 from footfall.jobs.common import DUCK_DISTINCT_FACT
+from footfall.plans.refresh import FACT_COLUMNS, FACT_TABLE
 from footfall.session import run_folder
 from footfall.sources import tables
 from footfall.streaming import counts as S
@@ -29,72 +29,50 @@ def _twice(start) -> None:
         q.awaitTermination()
 
 
+def _ingested(spark: SparkSession, source: str, purpose: str, side=None, files_per_batch: int | None = None) -> DataFrame:
+    """Ingest all readings of ``source``; return the staged fact, or what ``side`` makes of each batch."""
+    run = run_folder(spark, purpose)
+    target, other = f"{run}/{FACT_TABLE}", f"{run}/side"
+    also = (other, side) if side else None
+    _twice(lambda: S.ingest(S.read_counts(spark, source, files_per_batch), target, f"{run}/_checkpoint", also=also))
+    if not side:
+        return S.staged(spark, target).select(*FACT_COLUMNS)
+    schema = side(S.staged(spark, target)).schema
+    return spark.read.schema(schema).parquet(other).select(*schema.names)
+
+
 def stream_ingest_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Stream readings into the staged fact, dropping repeated ids, with restartable progress."""
-    run = run_folder(spark, "stream-ingest")
-    target, ckpt = f"{run}/pedestrian_per_hour", f"{run}/_checkpoint"
-    _twice(lambda: S.ingest(S.read_counts(spark, _glob(folder, "hourly_counts")), target, ckpt))
-    return spark.read.parquet(target)
+    return _ingested(spark, _glob(folder, "hourly_counts"), "stream-ingest")
 
 
 def stream_daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Running per-sensor daily totals over the count stream, late readings included."""
-    run = run_folder(spark, "stream-daily")
-    target, ckpt = f"{run}/daily_totals", f"{run}/_checkpoint"
-    agg = S.daily_totals(S.read_counts(spark, _glob(folder, "hourly_counts")))
-    schema = agg.schema
-    _twice(lambda: S.run_aggregate(S.daily_totals(S.read_counts(spark, _glob(folder, "hourly_counts"))), target, ckpt))
-    return S.read_upsert_log(spark, target, ["sensor_id", "date_key"], schema)
-
-
-LATE_SCHEMA = T.StructType(
-    schemas.HOURLY_COUNTS.fields
-    + [
-        T.StructField("hour", T.TimestampNTZType()),
-        T.StructField("delay_hours", T.DoubleType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
-)
+    return S.add_up(_ingested(spark, _glob(folder, "hourly_counts"), "stream-daily", S.daily_totals))
 
 
 def stream_late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Side output of readings published more than 48 hours after the hour they count."""
-    run = run_folder(spark, "stream-late")
-    main, late, ckpt = f"{run}/on_time", f"{run}/late", f"{run}/_checkpoint"
-    _twice(lambda: S.split_late(S.read_counts(spark, _glob(folder, "hourly_counts")), main, late, ckpt))
-    out = spark.read.schema(LATE_SCHEMA).parquet(late)
-    return out.select("id", "sensor_id", "date_time", "published_at", "delay_hours")
+    return _ingested(spark, _glob(folder, "hourly_counts"), "stream-late", S.late_rows)
 
 
 def stream_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
     """Latest reading of every sensor, kept current over the count stream."""
-    run = run_folder(spark, "stream-latest")
-    target, ckpt = f"{run}/latest", f"{run}/_checkpoint"
-    schema = S.latest_per_sensor(S.read_counts(spark, _glob(folder, "hourly_counts"))).schema
-    _twice(lambda: S.run_aggregate(S.latest_per_sensor(S.read_counts(spark, _glob(folder, "hourly_counts"))), target, ckpt))
-    return S.read_upsert_log(spark, target, ["sensor_id"], schema)
-
-
-PAGE_LOG_SCHEMA = T.StructType(
-    schemas.FEED_COUNTS.fields
-    + [
-        T.StructField("page_offset", T.LongType()),
-        T.StructField("page_limit", T.IntegerType()),
-        T.StructField("n_records", T.IntegerType()),
-        T.StructField("fetched_at", T.TimestampNTZType()),
-        T.StructField("fetch_id", T.LongType()),
-        T.StructField("batch_id", T.LongType()),
-    ]
+    return S.latest_per_sensor(_ingested(spark, _glob(folder, "hourly_counts"), "stream-latest", S.latest_per_sensor))
+
+
+RECORD_LOG_SCHEMA = T.StructType(
+    schemas.FEED_COUNTS.fields + [T.StructField("fetch_id", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType())]
 )
 
 
 def stream_merge_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Apply arriving counts pages to the staged fact; the result reflects every page seen."""
     run = run_folder(spark, "stream-pages")
-    log, ckpt = f"{run}/page_log", f"{run}/_checkpoint"
-    _twice(lambda: S.log_pages(S.read_pages(spark, _glob(folder, "feed_pages")), log, ckpt))
+    records, pages, checkpoint = f"{run}/records", f"{run}/pages", f"{run}/_checkpoint"
+    _twice(lambda: S.log_pages(S.read_pages(spark, _glob(folder, "feed_pages")), records, pages, checkpoint))
     base = tables.hourly_counts(spark, folder)
-    return S.merged_fact(base, spark.read.schema(PAGE_LOG_SCHEMA).parquet(log))
+    return S.merged_fact(base, spark.read.schema(RECORD_LOG_SCHEMA).parquet(records), spark.read.schema(S.PAGES).parquet(pages))
 
 
 STREAM_INGEST_COUNTS_SQL = "WITH " + DUCK_DISTINCT_FACT + """

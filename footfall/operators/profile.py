@@ -100,9 +100,9 @@ def overview_with_missing(df: DataFrame, table_name: str, unique_key: Sequence[s
     return over, wide.select(F.inline(rows))
 
 
-def numeric_summary(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+def numeric_summary(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, value_type: str = "bigint") -> DataFrame:
     """Distinct, missing, min, max, mean, negatives and zeros per numeric column."""
-    vc = value_counts(df, cols, "bigint")
+    vc = value_counts(df, cols, value_type)
     v, n = F.col("value"), F.col("count")
     present = F.sum(F.when(v.isNotNull(), n))
     return (

@@ -9,6 +9,7 @@ refresh again with the same inputs leaves identical tables.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -23,6 +24,8 @@ from footfall.plans.staging import Staging
 from footfall.session import checkpoint_dir
 from footfall.sources import feed
 
+logger = logging.getLogger(__name__)
+
 FACT_TABLE = "pedestrian_per_hour"
 SENSOR_TABLE = "sensor"
 SUMMARY_TABLES = (
@@ -73,22 +76,27 @@ def _concurrently(tasks: list[Callable[[], object]], workers: int = 4) -> list[o
         return [f.result() for f in [pool.submit(t) for t in tasks]]
 
 
-def _stage_summaries(staging: Staging, periods: P.Periods) -> list[tuple[str, int]]:
-    fact = staging.table(FACT_TABLE)
-    dim = staging.table(SENSOR_TABLE)
-    staging.write(rollup.rollup(fact, periods), "hourly_rollup", "replace")
-    r = staging.table("hourly_rollup")
+def _stage_summaries(staging: Staging, fact: DataFrame, dim: DataFrame, periods: P.Periods) -> list[tuple[str, int]]:
+    r = staging.write(rollup.rollup(fact, periods), "hourly_rollup", "replace")
 
     def stage(name: str, df: DataFrame) -> Callable[[], tuple[str, int]]:
-        def run() -> tuple[str, int]:
-            staging.write(df, name, "replace")
-            return name, staging.row_count(name)
-
-        return run
+        return lambda: (name, staging.write(df, name, "replace").count())
 
     return _concurrently([stage(n, df) for n, df in rollup.summary_tables(r, dim).items()])
 
 
+def _logged(profiling: Callable[[], None]) -> Callable[[], None]:
+    """A profile that only reports when it fails, since nothing waits for its result."""
+
+    def run() -> None:
+        try:
+            profiling()
+        except Exception:
+            logger.exception("A profile of the raw inputs failed")
+
+    return run
+
+
 def _result(spark: SparkSession, counts: list[tuple[str, int]]) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
@@ -107,26 +115,29 @@ def full_refresh(
     """
     staging = staging or Staging(spark)
 
-    def profile_tables() -> None:
+    def overviews() -> None:
         # One pass per raw table yields both its overview and its null counts.
         c_over, c_miss = profile.overview_with_missing(counts_raw, "hourly_counts", unique_key=["id"])
         s_over, s_miss = profile.overview_with_missing(sensors_raw, "sensor_locations", unique_key=["sensor_id"])
         staging.write(c_over.unionByName(s_over), "profile_overview", "replace")
         staging.write(c_miss.unionByName(s_miss), "profile_missing_counts", "replace")
 
-    # Profiles read the raw inputs and gate nothing, so they run beside the
-    # staging of the cleaned tables.
-    _concurrently(
+    def numbers() -> None:
+        staging.write(profile.numeric_summary(counts_raw), "profile_numeric", "replace")
+
+    def sensor_numbers() -> None:
+        numeric = [c for c, kind in sensors_raw.dtypes if kind in ("bigint", "int", "double")]
+        staging.write(profile.numeric_summary(sensors_raw, numeric, "double"), "profile_numeric_sensors", "replace")
+
+    _concurrently([_logged(overviews), _logged(numbers), _logged(sensor_numbers)])
+    fact, dim = _concurrently(
         [
-            profile_tables,
-            lambda: staging.write(profile.numeric_summary(counts_raw), "profile_numeric", "replace"),
             lambda: staging.write(prepare.enrich_counts(counts_raw), FACT_TABLE, "replace", sort_within=["date_key"]),
             lambda: staging.write(prepare.sensor_dimension(sensors_raw), SENSOR_TABLE, "replace"),
-        ],
-        workers=5,
+        ]
     )
-    counts = [(FACT_TABLE, staging.row_count(FACT_TABLE)), (SENSOR_TABLE, staging.row_count(SENSOR_TABLE))]
-    return _result(spark, counts + _stage_summaries(staging, periods))
+    counts = [(FACT_TABLE, fact.count()), (SENSOR_TABLE, dim.count())]
+    return _result(spark, counts + _stage_summaries(staging, fact, dim, periods))
 
 
 def incremental_refresh(
@@ -140,18 +151,17 @@ def incremental_refresh(
     """Merge a feed download into the fact and sensor tables and restage the summaries.
 
     ``counts_base`` holds raw reading columns and ``sensors_base`` the
-    sensor table (one row per sensor, location cleaned).  If either reads
-    the staged table it replaces, the staging area checkpoints it first.
+    sensor table (one row per sensor, location cleaned).  Either may read the staged table that it replaces.
     """
     staging = staging or Staging(spark)
-    _concurrently(
+    fact, dim = _concurrently(
         [
             lambda: staging.write(merge_counts(counts_base, pages), FACT_TABLE, "replace", sort_within=["date_key"]),
             lambda: staging.write(merge_sensors(sensors_base, pages), SENSOR_TABLE, "replace"),
         ]
     )
-    counts = [(FACT_TABLE, staging.row_count(FACT_TABLE)), (SENSOR_TABLE, staging.row_count(SENSOR_TABLE))]
-    return _result(spark, counts + _stage_summaries(staging, periods))
+    counts = [(FACT_TABLE, fact.count()), (SENSOR_TABLE, dim.count())]
+    return _result(spark, counts + _stage_summaries(staging, fact, dim, periods))
 
 
 class PagedLoad:
@@ -209,4 +219,9 @@ class PagedLoad:
         return n
 
     def result(self) -> DataFrame:
-        return self.staging.table(self.table).drop("page_offset")
+        """All records loaded so far; none, if no page held any."""
+        spark = self.staging.spark
+        try:
+            return spark.read.schema(self.schema).parquet(self.staging.path(self.table))
+        except AnalysisException:
+            return spark.createDataFrame([], self.schema)

@@ -3,22 +3,28 @@
 Three write modes mirror the usual table-staging choices:
 
 * ``fail``    -- create the table; raise and leave it untouched if it exists.
-* ``replace`` -- drop whatever the table held and write the rows.
+* ``replace`` -- the table holds these rows only from now on.
 * ``append``  -- add rows, creating the table when absent.
 
-Tables are plain Parquet folders, so any engine can read them, and each
-staged table is also registered as a temporary view so SQL can query it.
+Every write goes to a new folder below the table's name and counts from the
+moment that it is complete.  Nothing is deleted or rewritten, so jobs may
+stage and read the same tables side by side, and a DataFrame that reads a table
+keeps seeing the rows it was made for.  Each staged table is also registered as
+a temporary view so SQL can query it.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
-from footfall.session import checkpoint_dir, staging_root
+from footfall.session import staging_root
 
-MODES = {"fail": "errorifexists", "replace": "overwrite", "append": "append"}
+MODES = ("fail", "replace", "append")
 
 
 class Staging:
@@ -31,6 +37,14 @@ class Staging:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def _folders(self, name: str) -> list[str]:
+        """Complete folders of the table: its last replacement and what was appended since."""
+        pattern = self.spark._jvm.org.apache.hadoop.fs.Path(f"{self.path(name)}/*/_SUCCESS")
+        files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+        found = sorted(f.getPath().getParent().toString() for f in files.globStatus(pattern) or [])
+        last = max([i for i, folder in enumerate(found) if folder.endswith("-new")], default=0)
+        return found[last:]
+
     def write(
         self,
         df: DataFrame,
@@ -47,27 +61,27 @@ class Staging:
         """
         if if_exists not in MODES:
             raise ValueError(f"if_exists must be one of {sorted(MODES)}")
-        target = self.path(name)
-        if if_exists == "replace" and self._reads_from(df, target):
-            # Overwriting a folder the plan still reads would delete its own
-            # input; a reliable checkpoint materialises the rows elsewhere.
-            checkpoint_dir(self.spark)
-            df = df.checkpoint(eager=True)
+        if if_exists == "fail" and self._folders(name):
+            raise AnalysisException(f"Table {name} already exists in {self.root}")
         if sort_within:
             df = df.sortWithinPartitions(*sort_within)
-        writer = df.write.mode(MODES[if_exists])
+        writer = df.write
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(target)
-        return self.register(name)
-
-    @staticmethod
-    def _reads_from(df: DataFrame, target: str) -> bool:
-        stem = target.split(":", 1)[-1].rstrip("/") + "/"
-        return any(stem in f for f in df.inputFiles())
+        kind = "more" if if_exists == "append" else "new"
+        folder = f"{self.path(name)}/{time.time_ns():020d}-{uuid.uuid4().hex}-{kind}"
+        writer.parquet(folder)
+        if if_exists == "append":
+            return self.register(name)
+        written = self.spark.read.parquet(folder)
+        written.createOrReplaceTempView(name)
+        return written
 
     def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+        folders = self._folders(name)
+        if not folders:
+            raise AnalysisException(f"There is no table {name} in {self.root}")
+        return self.spark.read.parquet(*folders)
 
     def register(self, name: str) -> DataFrame:
         """Expose the staged table ``name`` as a temporary view of that name."""

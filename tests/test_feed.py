@@ -5,6 +5,7 @@ import datetime as dt
 import io
 
 import pytest
+from pyspark.sql import types as T
 
 from footfall import schemas
 from footfall.plans.refresh import PagedLoad
@@ -139,3 +140,12 @@ def test_resume_job_on_the_recorded_download(spark, sf01, committed):
     got = feeds.resume_feed_load(spark, sf01, committed)
     want = feeds.load_feed_pages(spark, sf01)
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
+
+
+def test_pages_with_carriage_returns(spark):
+    """Lines may end in a carriage return and a line break; quoted fields may hold both."""
+    # Invented page.
+    body = 'id,sensor_name,time\r\n1,"a\r\nb",5\r\n2,plain,\r\n'
+    pages = feed.with_records(spark.createDataFrame([(body,)], "body string"))
+    got = feed.parse_records(pages, T.StructType.fromDDL("id long, sensor_name string, time int"), keep=())
+    assert sorted(map(tuple, got.collect())) == [(1, "a\r\nb", 5), (2, "plain", None)]

@@ -8,12 +8,12 @@ from footfall.plans.staging import Staging
 
 def test_valid_and_quarantined_readings_cover_every_id_once(spark, odd):
     reasons = quality.validate_hourly_counts(spark, odd)
-    both = Staging(spark).table("hourly_counts_checked")
-    valid = both.where(F.col("verdict") == "valid")
-    rejected = both.where(F.col("verdict") == "rejected")
+    staged = Staging(spark)
+    valid, rejected = staged.table("pedestrian_per_hour"), staged.table("quarantine")
     ids = quality.dedupe_hourly_counts(spark, odd).select("id")
     assert valid.count() + rejected.count() == ids.count()
     assert valid.select("id").intersect(rejected.select("id")).count() == 0
     assert rejected.select("id").distinct().count() == reasons.select("id").distinct().count()
     assert valid.where(F.col("hourly_counts") < 0).count() == 0
-    assert spark.table("quarantine").count() == rejected.count()
+    assert {"date_key", "day_type"} <= set(valid.columns)
+    assert rejected.where(F.size("failed") == 0).count() == 0

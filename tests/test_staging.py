@@ -118,3 +118,15 @@ def test_incremental_refresh_over_the_staged_tables(spark, sf001, tmp_path):
     refresh.incremental_refresh(spark, b.table(refresh.FACT_TABLE).select(*raw_cols), b.table(refresh.SENSOR_TABLE), pages, staging=b)
     for t in (refresh.FACT_TABLE, refresh.SENSOR_TABLE) + refresh.SUMMARY_TABLES:
         assert _rows(b.table(t)) == _rows(a.table(t)), t
+
+
+def test_jobs_side_by_side_keep_their_rows(spark, sf001):
+    """Two refreshes and a ranking write the same tables at once."""
+    from concurrent.futures import ThreadPoolExecutor
+
+    from footfall.jobs import summaries
+
+    jobs = [feeds.full_refresh, feeds.incremental_refresh, summaries.rank_locations_by_day]
+    alone = [_rows(job(spark, sf001)) for job in jobs]
+    with ThreadPoolExecutor(3) as pool:
+        assert list(pool.map(lambda job: _rows(job(spark, sf001)), jobs)) == alone

@@ -1,7 +1,13 @@
 """Streaming jobs end where the batch jobs do."""
 
+import os
+
+from pyspark.sql import functions as F
+
 from footfall.jobs import feeds, quality, series, streams
 from footfall.operators import prepare
+from footfall.sources import tables
+from footfall.streaming import counts as S
 
 
 def _rows(df, cols=None):
@@ -26,3 +32,22 @@ def test_page_merge_equals_batch_merge(spark, sf001):
     got = streams.stream_merge_feed_pages(spark, sf001)
     want = feeds.merge_count_delta(spark, sf001)
     assert _rows(got) == _rows(want, got.columns)
+
+
+def test_files_in_reverse_order_lose_no_reading(spark, sf001, tmp_path):
+    """Six files, newest first and one per batch, end where the batch jobs do."""
+    raw = tables.hourly_counts(spark, sf001)
+    bounds = raw.approxQuantile("id", [i / 6 for i in range(1, 6)], 0.0)
+    for k, (low, high) in enumerate(zip([float("-inf"), *bounds], [*bounds, float("inf")], strict=True)):
+        part = raw.where((F.col("id") > low) & (F.col("id") <= high)).coalesce(1)
+        part.write.parquet(str(tmp_path / "landing" / f"part{5 - k}"))
+        for file in (tmp_path / "landing" / f"part{5 - k}").glob("*.parquet"):
+            os.utime(file, (1_000_000 - 1000 * k, 1_000_000 - 1000 * k))
+    source = str(tmp_path / "landing" / "*")
+    fact = prepare.enrich_counts(quality.dedupe_hourly_counts(spark, sf001))
+    got = streams._ingested(spark, source, "test", files_per_batch=1)
+    assert _rows(got) == _rows(fact, got.columns)
+    totals = S.add_up(streams._ingested(spark, source, "test", S.daily_totals, files_per_batch=1))
+    assert _rows(totals) == _rows(series.daily_counts_per_sensor(spark, sf001), totals.columns)
+    late = streams._ingested(spark, source, "test", S.late_rows, files_per_batch=1)
+    assert _rows(late) == _rows(S.late_rows(fact), late.columns)
