@@ -11,16 +11,24 @@ from footfall.llm.scratch import stage
 def connected(links: DataFrame) -> DataFrame:
     """Group of every end of the links (src, dst): id, and label, the smallest id it is connected with.
 
-    Each round offers every id the smallest label among its neighbours, then
-    follows labels to the labels of these, so that paths halve at least.
+    In each round every id merges into its smallest neighbour's smallest
+    neighbour, and only the links between merged ids go on to the next round.
     """
-    both = stage(links.select("src", "dst").unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).distinct(), "links")
-    labels = stage(both.groupBy(F.col("src").alias("id")).agg(F.least(F.col("src"), F.min("dst")).alias("label")), "labels")
+    links = stage(links.select(F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")).distinct(), "links")
+    labels = None
     while True:
-        offers = both.join(labels, F.col("src") == F.col("id")).groupBy(F.col("dst").alias("id")).agg(F.min("label").alias("offer"))
-        lower = labels.join(offers, "id").select("id", F.col("label").alias("before"), F.least("label", "offer").alias("middle"))
-        jumps = labels.select(F.col("id").alias("middle"), F.col("label").alias("jump"))
-        found = stage(lower.join(jumps, "middle").select("id", "before", F.least("middle", "jump").alias("label")), "labels")
-        labels = found.select("id", "label")
-        if found.where("label != before").isEmpty():
+        both = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+        near = stage(both.groupBy(F.col("src").alias("id")).agg(F.min(F.least("src", "dst")).alias("label")), "nearest")
+        further = near.select(F.col("id").alias("label"), F.col("label").alias("next"))
+        merged = stage(near.join(further, "label").select("id", F.col("next").alias("label")), "merged")
+        if labels is None:
+            labels = merged
+        else:
+            moved = merged.select(F.col("id").alias("label"), F.col("label").alias("next"))
+            labels = stage(labels.join(moved, "label", "left").select("id", F.coalesce("next", "label").alias("label")), "labels")
+        starts = merged.select(F.col("id").alias("src"), F.col("label").alias("a"))
+        ends = merged.select(F.col("id").alias("dst"), F.col("label").alias("b"))
+        kept = links.join(starts, "src").join(ends, "dst").where("a != b")
+        links = stage(kept.select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst")).distinct(), "links")
+        if links.isEmpty():
             return labels
