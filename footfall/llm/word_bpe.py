@@ -92,7 +92,7 @@ class WordBpe:
 
     def learn(self, words: list[str]) -> None:
         """Remember each new word's number of ids, its ids as text and its decoded text."""
-        new = set(words) - self.known.keys()
+        new = {word for word in words if word not in self.known}
         if len(self.known) + len(new) > MEMORY:
             self.known.clear()
             new = set(words)
