@@ -153,3 +153,21 @@ SELECT id, sensor_id, date_key,
   CASE WHEN date_key IS NULL THEN NULL WHEN {DUCK_PERIODS} THEN 'during'
        WHEN date_key < '20200331' THEN 'before' WHEN date_key > '20211021' THEN 'after' ELSE 'between' END AS phase
 FROM dfact"""
+
+
+def missing_direction_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of each month's counts that comes from sensors without recorded directions."""
+    readings = common.distinct_fact(spark, folder, [*KEYED, "hourly_counts"])
+    return quality.without_directions(readings, common.dimension(spark, folder))
+
+
+MISSING_DIRECTION_IMPACT_SQL = "WITH " + DUCK_DISTINCT_FACT + "," + DUCK_DIM + """,
+r AS (SELECT substr(date_key, 1, 6) AS month_key, sensor_id, hourly_counts,
+             direction_1 IS NULL OR direction_2 IS NULL AS lacks
+      FROM dfact JOIN dim USING (sensor_id) WHERE date_key IS NOT NULL)
+SELECT month_key, count(DISTINCT sensor_id) AS sensors,
+       count(DISTINCT CASE WHEN lacks THEN sensor_id END) AS sensors_without,
+       sum(hourly_counts)::BIGINT AS total_count,
+       coalesce(sum(CASE WHEN lacks THEN hourly_counts END), 0)::BIGINT AS count_without,
+       coalesce(sum(CASE WHEN lacks THEN hourly_counts END), 0) / nullif(sum(hourly_counts), 0) AS share_without
+FROM r GROUP BY month_key"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import periods as P
@@ -185,6 +185,43 @@ HOURLY_PROFILE_BY_DAY_SQL = _profile_sql("day")
 HOURLY_PROFILE_BY_DAY_TYPE_SQL = _profile_sql("day_type")
 
 
+def compare_averaged_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sensor, weekday name and hour: mean after the restrictions minus mean before them.
+
+    Both sides are averaged first and then matched on every column they share.
+    """
+    periods = P.RESTRICTION_PERIODS
+    after = P.after("date_key", periods) & P.raw_text_range("date_time", P.last_end(periods), None)
+    before = P.before("date_key", periods) & P.raw_text_range("date_time", None, P.first_start(periods))
+
+    def averaged(where: Column) -> DataFrame:
+        return summaries.hourly_profile(common.fact(spark, folder).where(where), common.dimension(spark, folder), "day")
+
+    return summaries.compare_tables(
+        averaged(after),
+        "after_lockdown_avg_hourly_counts",
+        averaged(before),
+        "precovid_avg_hourly_counts",
+        "growth_avg_hourly_counts",
+        "percent_growth",
+        "second",
+    )
+
+
+COMPARE_AVERAGED_TABLES_SQL = (
+    "WITH " + DUCK_FACT + "," + DUCK_DIM + """,
+m AS (SELECT sensor_id, day, time,
+             avg(hourly_counts) FILTER (date_key > '20211021') AS a,
+             avg(hourly_counts) FILTER (date_key < '20200331') AS b
+      FROM fact WHERE sensor_id IS NOT NULL GROUP BY ALL
+      HAVING count(*) FILTER (date_key > '20211021') > 0 AND count(*) FILTER (date_key < '20200331') > 0)
+SELECT m.sensor_id, day, time, a AS after_lockdown_avg_hourly_counts, d.sensor_description, d.latitude,
+       d.longitude, d.location, b AS precovid_avg_hourly_counts, a - b AS growth_avg_hourly_counts,
+       ((a - b) / nullif(b, 0)) * 100 AS percent_growth
+FROM m JOIN dim d USING (sensor_id)"""
+)
+
+
 def avg_counts_in_periods(spark: SparkSession, folder: str) -> DataFrame:
     """Mean count per sensor over readings inside any restriction period."""
     return summaries.average_in_periods(common.fact(spark, folder), common.dimension(spark, folder))

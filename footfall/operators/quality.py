@@ -138,3 +138,28 @@ def location_points(dim: DataFrame) -> DataFrame:
     any_null = parts[0].isNull() | parts[1].isNull() | parts[2].isNull() | parts[3].isNull()
     same = (F.col("latitude") == F.col("loc_latitude")) & (F.col("longitude") == F.col("loc_longitude"))
     return df.withColumn("matches", F.when(any_null, F.lit(None).cast("boolean")).otherwise(same))
+
+
+def without_directions(readings: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per month, the sensors and counts that lack a recorded walking direction.
+
+    ``readings`` are distinct and carry ``date_key``; ``sensors`` has one row
+    per sensor.  Readings are summed per sensor and month before the join.
+    """
+    monthly = (
+        readings.where(F.col("date_key").isNotNull() & F.col("sensor_id").isNotNull())
+        .groupBy(F.substring("date_key", 1, 6).alias("month_key"), "sensor_id")
+        .agg(F.sum("hourly_counts").alias("total"))
+    )
+    lacks = F.col("direction_1").isNull() | F.col("direction_2").isNull()
+    return (
+        monthly.join(sensors.select("sensor_id", lacks.alias("lacks")), "sensor_id")
+        .groupBy("month_key")
+        .agg(
+            F.count(F.lit(1)).alias("sensors"),
+            F.count_if("lacks").alias("sensors_without"),
+            F.sum("total").alias("total_count"),
+            F.coalesce(F.sum(F.when(F.col("lacks"), F.col("total"))), F.lit(0)).cast("long").alias("count_without"),
+        )
+        .withColumn("share_without", F.col("count_without") / F.nullif("total_count", F.lit(0)))
+    )
