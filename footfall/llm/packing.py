@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.token_files import with_end
-from footfall.llm.tokens import ByteBpe
+from footfall.llm.tokens import byte_bpe
 
 #: (document, start in the document, length)
 Piece = tuple[int, int, int]
@@ -109,7 +109,7 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long,
 def _packer(tokenizer: str, end_id: int, capacity: int) -> Callable[[pa.Table], pa.Table]:
     def pack(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
-        found = ByteBpe(tokenizer).encode(pa.concat_arrays(table["text"].chunks))
+        found = byte_bpe(tokenizer).encode(pa.concat_arrays(table["text"].chunks))
         lengths = (found.lengths + 1).tolist()
         ids = table["doc_id"].to_pylist()
         base = table["bin_group"][0].as_py() << 32

@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from footfall.llm.tokens import ByteBpe
+from footfall.llm.tokens import byte_bpe
 from footfall.llm.word_packing import Packed, pack, unpack
 
 FILE_SCHEMA = (
@@ -53,7 +53,7 @@ def write_token_files(
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bpe, part, start = ByteBpe(tokenizer), TaskContext.get().partitionId(), 0
+        bpe, part, start = byte_bpe(tokenizer), TaskContext.get().partitionId(), 0
         for batch in batches:
             found = bpe.encode(batch.column(1))
             for first, last in found.slices():

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import functools
 import os
 from collections.abc import Iterator
 
@@ -135,3 +136,9 @@ class ByteBpe:
         starts = np.empty(len(texts), np.int64)
         starts[order] = np.cumsum(counts[order]) - counts[order]
         return ids[ranges(starts, counts)], counts
+
+
+@functools.cache
+def byte_bpe(path: str) -> ByteBpe:
+    """The encoder of a tokenizer file, loaded once in each Python process."""
+    return ByteBpe(path)
