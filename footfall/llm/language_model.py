@@ -28,7 +28,7 @@ KNOWN = 32 * CLASSES
 #: Words whose counts every task holds; rarer ones are looked up by a join.
 FREQUENT = 200_000
 #: Training texts that share an update, and windows that each gives to a round.
-TOGETHER, WINDOWS = 64, 2
+TOGETHER, WINDOWS = 128, 2
 
 
 def token_lists(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -102,7 +102,7 @@ def _trainer(weights: Weights, round_: int) -> Callable[[Iterator[pa.RecordBatch
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         random, own = np.random.default_rng([round_, task]), {k: v.copy() for k, v in weights.items()}
-        optimiser, seen = Adam(own, 0.01 / (1 + round_) ** 0.5), 0
+        optimiser, seen = Adam(own, 0.014 / (1 + round_) ** 0.5), 0
         for batch in batches:
             texts = [np.frombuffer(x, "<u2").astype(np.int64) for x in batch.column(0).to_pylist()]
             for group in np.array_split(random.permutation(len(texts)), -(-len(texts) // TOGETHER) or 1):

@@ -44,41 +44,55 @@ def step(w: Weights, given: np.ndarray, state: np.ndarray) -> tuple[np.ndarray,
     return new + keep * (state - new), keep, reset, new, from_state[:, 2 * HIDDEN :]
 
 
-def log_softmax(x: np.ndarray) -> np.ndarray:
-    x = x - x.max(axis=1, keepdims=True)
-    return x - np.log(np.exp(x).sum(axis=1, keepdims=True))
+def log_shares(scores: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log of the softmax of each column at its chosen row; leaves each column's softmax, less 1 there, in ``scores``."""
+    columns = np.arange(len(chosen))
+    scores -= scores.max(axis=0)
+    out = scores[chosen, columns]
+    np.exp(scores, out=scores)
+    total = scores.sum(axis=0)
+    scores /= total
+    scores[chosen, columns] -= 1
+    return out - np.log(total)
 
 
 def predict(w: Weights, states: np.ndarray, words: np.ndarray, gradient: Weights | None = None) -> tuple[np.ndarray, np.ndarray | None]:
     """Log probability of each word after its state; with ``gradient``, adds to it and returns that of the states."""
-    size = w["word"].shape[2]
-    classes, places = np.divmod(words, size)
-    rows = np.arange(len(words))
-    logs = log_softmax(states @ w["class"] + w["class_bias"])
-    out = logs[rows, classes]
+    classes, places = np.divmod(words, w["word"].shape[2])
+    order = np.argsort(classes.astype(np.uint8), kind="stable")
+    states, classes, places = states[order], classes[order], places[order]
+    error = w["class"].T @ states.T + w["class_bias"][:, None]
+    logs = log_shares(error, classes)
     back = None
     if gradient is not None:
-        error = np.exp(logs)
-        error[rows, classes] -= 1
-        gradient["class"] += states.T @ error
-        gradient["class_bias"] += error.sum(axis=0)
-        back = error @ w["class"].T
-    order = np.argsort(classes, kind="stable")
-    bounds = np.searchsorted(classes[order], np.arange(CLASSES + 1))
-    for c in range(CLASSES):
-        some = order[bounds[c] : bounds[c + 1]]
-        if not len(some):
-            continue
-        logs = log_softmax(states[some] @ w["word"][c] + w["word_bias"][c])
-        mine = np.arange(len(some))
-        out[some] += logs[mine, places[some]]
+        gradient["class"] += (error @ states).T
+        gradient["class_bias"] += error.sum(axis=1)
+        back = error.T @ w["class"].T
+    bounds = np.searchsorted(classes, np.arange(CLASSES + 1))
+    for c in np.flatnonzero(np.diff(bounds)):
+        some = slice(bounds[c], bounds[c + 1])
+        error = w["word"][c].T @ states[some].T + w["word_bias"][c][:, None]
+        logs[some] += log_shares(error, places[some])
         if gradient is not None:
-            error = np.exp(logs)
-            error[mine, places[some]] -= 1
-            gradient["word"][c] += states[some].T @ error
-            gradient["word_bias"][c] += error.sum(axis=0)
-            back[some] += error @ w["word"][c].T
-    return out, back
+            gradient["word"][c] += (error @ states[some]).T
+            gradient["word_bias"][c] += error.sum(axis=1)
+            back[some] += error.T @ w["word"][c].T
+    placed = np.empty_like(order)
+    placed[order] = np.arange(len(order))
+    return logs[placed], None if back is None else back[placed]
+
+
+def sum_by_word(words: np.ndarray, rows: np.ndarray, n_words: int) -> np.ndarray:
+    """Sum of the rows of each word, one block of words after the other."""
+    out, size = np.zeros((n_words, rows.shape[1]), rows.dtype), n_words // CLASSES
+    blocks, places = np.divmod(words, size)
+    order = np.argsort(blocks.astype(np.uint8), kind="stable")
+    bounds = np.searchsorted(blocks[order], np.arange(CLASSES + 1))
+    rows, is_word = rows[order], np.eye(size, dtype=rows.dtype)[places[order]]
+    for c in np.flatnonzero(np.diff(bounds)):
+        some = slice(bounds[c], bounds[c + 1])
+        out[c * size : (c + 1) * size] = is_word[some].T @ rows[some]
+    return out
 
 
 def learn_window(w: Weights, given: np.ndarray, words: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[Weights, np.ndarray]:
@@ -95,17 +109,22 @@ def learn_window(w: Weights, given: np.ndarray, words: np.ndarray, real: np.ndar
     back = np.zeros_like(flat)
     back[mask] = some
     back = back.reshape(*given.shape, HIDDEN)
-    carried, inputs = np.zeros_like(state), []
+    keep, reset, new, candidate = (np.stack(x) for x in zip(*kept, strict=True))
+    before = np.stack(before)
+    by_new, by_keep, by_reset = (1 - keep) * (1 - new * new), (before - new) * keep * (1 - keep), candidate * reset * (1 - reset)
+    to_input = np.empty((*given.shape, 3 * HIDDEN), np.float32)
+    to_state, carried = np.empty_like(to_input), np.zeros_like(state)
     for t in range(len(given) - 1, -1, -1):
-        (keep, reset, new, candidate), carried = kept[t], carried + back[t]
-        to_new = carried * (1 - keep) * (1 - new * new)
-        to_keep = carried * (before[t] - new) * keep * (1 - keep)
-        to_reset = to_new * candidate * reset * (1 - reset)
-        inputs.append(np.concatenate([to_keep, to_reset, to_new], axis=1))
-        to_state = np.concatenate([to_keep, to_reset, to_new * reset], axis=1)
-        gradient["state"] += before[t].T @ to_state
-        carried = carried * keep + to_state @ w["state"].T
-    np.add.at(gradient["input"], given[::-1].ravel(), np.concatenate(inputs))
+        carried = carried + back[t]
+        to_new = carried * by_new[t]
+        to_input[t, :, :HIDDEN] = carried * by_keep[t]
+        to_input[t, :, HIDDEN : 2 * HIDDEN] = to_new * by_reset[t]
+        to_input[t, :, 2 * HIDDEN :] = to_new
+        to_state[t] = to_input[t]
+        to_state[t, :, 2 * HIDDEN :] *= reset[t]
+        carried = carried * keep[t] + to_state[t] @ w["state"].T
+    gradient["state"] = before.reshape(-1, HIDDEN).T @ to_state.reshape(-1, 3 * HIDDEN)
+    gradient["input"] = sum_by_word(given.ravel(), to_input.reshape(-1, 3 * HIDDEN), len(w["input"]))
     return {k: v / max(1, mask.sum()) for k, v in gradient.items()}, state
 
 
@@ -135,14 +154,12 @@ def score(w: Weights, texts: list[np.ndarray], start: int) -> np.ndarray:
     for at in range(0, len(order), 2048):
         group = order[at : at + 2048]
         lengths = np.array([len(texts[i]) for i in group])
+        flat, first = np.concatenate([texts[i] for i in group]).astype(np.int64), np.cumsum(lengths) - lengths
         state = np.zeros((len(group), HIDDEN), np.float32)
         last = np.full(len(group), start)
         for begin in range(0, int(lengths.max(initial=0)), WINDOW):
             open_ = int((lengths > begin).sum())
-            words = np.zeros((WINDOW, open_), np.int64)
-            for k in range(open_):
-                part = texts[group[k]][begin : begin + WINDOW]
-                words[: len(part), k] = part
+            words = flat[(first[:open_] + begin + np.arange(WINDOW)[:, None]).clip(max=len(flat) - 1)]
             state, last = state[:open_], last[:open_]
             states, owners, wanted = [], [], []
             for t in range(WINDOW):

@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
+from xxhash import xxh3_64_intdigest
 
 from footfall.llm.tokens import as_binary
 
@@ -81,5 +81,5 @@ def word_hashes(texts: pa.Array, lower: bool = False) -> tuple[np.ndarray, np.nd
     both = np.append(np.stack([starts, ends], axis=1).ravel(), ends[-1])
     found = pa.Array.from_buffers(pa.large_binary(), len(both) - 1, [None, pa.py_buffer(both), pa.py_buffer(np.ascontiguousarray(data))])
     found = found.take(pa.array(np.arange(0, len(both) - 1, 2))).dictionary_encode()
-    distinct = b"".join([blake2b(w, digest_size=8).digest() for w in found.dictionary.to_pylist()])
-    return np.frombuffer(distinct, "<u8")[found.indices.to_numpy()], first
+    distinct = np.fromiter(map(xxh3_64_intdigest, found.dictionary.to_pylist()), np.uint64, len(found.dictionary))
+    return distinct[found.indices.to_numpy()], first

@@ -13,6 +13,7 @@ from footfall.llm.chat_format import format_conversations
 from footfall.llm.language_model import score_documents
 from footfall.llm.packing import pack_documents
 from footfall.llm.quality_votes import judge_documents
+from footfall.llm.recurrent_net import CLASSES, HIDDEN, learn_window, new_weights, predict, step
 from footfall.llm.scratch import new_folder
 from footfall.llm.token_files import read_token_files, write_token_files
 from footfall.llm.tokens import tokenizer_path
@@ -127,3 +128,32 @@ def test_only_the_longest_version_of_a_chat_stays(spark):
     assert got.keys() == {1, 4, 5}
     assert got[1] == "<|user|>\nhi<|end|>\n<|assistant|>\nyes < |end|><|end|>\n<|user|>\nbye<|end|>\n"
     assert got[5] == "<|unknown|>\n<|end|>\n"
+
+
+def test_gradients_follow_the_loss():
+    counts = np.arange(1, 2 * CLASSES + 1)
+    weights = {k: v.astype(np.float64) for k, v in new_weights(counts).items()}
+    random = np.random.default_rng(3)
+    weights["word"] += random.normal(0, 0.5, weights["word"].shape)
+    weights["class"] += random.normal(0, 0.5, weights["class"].shape)
+    given, words = random.integers(0, len(counts), (2, 6, 3))
+    real, state = np.ones((6, 3), bool), np.zeros((3, HIDDEN))
+    real[4:, 1] = False
+
+    def loss() -> float:
+        states, now = [], state
+        for x in given:
+            now = step(weights, x, now)[0]
+            states.append(now)
+        mask = real.ravel()
+        return -predict(weights, np.concatenate(states)[mask], words.ravel()[mask])[0].mean()
+
+    gradient, _ = learn_window(weights, given, words, real, state)
+    for name, values in weights.items():
+        at = np.unravel_index(np.abs(gradient[name]).argmax(), values.shape)
+        kept, sides = values[at], []
+        for moved in (1e-4, -1e-4):
+            values[at] = kept + moved
+            sides.append(loss())
+        values[at] = kept
+        assert abs((sides[0] - sides[1]) / 2e-4 - gradient[name][at]) < 1e-4, name
