@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from footfall import schemas
 from footfall.jobs import common
 from footfall.jobs.summaries import DECLINE_DURING_PERIODS_SQL
-from footfall.operators import summaries
+from footfall.operators import downloads, summaries
 from footfall.plans import export, refresh
 from footfall.plans.staging import Staging
 from footfall.session import run_folder
@@ -58,6 +58,26 @@ def full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.full_refresh(spark, tables.hourly_counts(spark, folder), tables.sensor_locations(spark, folder))
 
 
+def refresh_from_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Full refresh from the newest raw download of every town; one row per staged table."""
+    return refresh.refresh_from_downloads(spark, tables.feed_downloads(spark, folder))
+
+
+def feed_change_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings added, removed or changed between consecutive downloads of a town."""
+    return downloads.change_log(tables.feed_downloads(spark, folder))
+
+
+def audit_offset_load(spark: SparkSession, folder: str) -> DataFrame:
+    """What loading only records past the last known offset would miss, leave stale or wrongly keep."""
+    return downloads.offset_load_audit(tables.feed_downloads(spark, folder))
+
+
+def sensor_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Sensor table with history: one row per version of each sensor's attributes."""
+    return downloads.sensor_versions(tables.feed_downloads(spark, folder))
+
+
 def incremental_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the latest download into the fact and sensor tables, then restage the summaries."""
     return refresh.incremental_refresh(

@@ -22,7 +22,7 @@ from footfall.functions import periods as P
 from footfall.operators import prepare, profile, rollup
 from footfall.plans.staging import Staging
 from footfall.session import checkpoint_dir
-from footfall.sources import feed
+from footfall.sources import downloads, feed
 
 logger = logging.getLogger(__name__)
 
@@ -140,6 +140,28 @@ def full_refresh(
     return _result(spark, counts + _stage_summaries(staging, fact, dim, periods))
 
 
+def refresh_from_downloads(
+    spark: SparkSession,
+    fetches: DataFrame,
+    staging: Staging | None = None,
+    periods: P.Periods = P.RESTRICTION_PERIODS,
+) -> DataFrame:
+    """Load both feeds of every town's newest download, then run :func:`full_refresh` on them.
+
+    The parsed records are staged first (``counts_loaded``, ``sensors_loaded``),
+    so profiles and cleaning don't parse the pages again.
+    """
+    staging = staging or Staging(spark)
+    pages = downloads.newest_pages(downloads.pages_read(fetches))
+
+    def load(feed_name: str, schema) -> Callable[[], DataFrame]:
+        records = downloads.read_records(fetches, pages.where(F.col("feed") == feed_name), schema).drop("position")
+        return lambda: staging.write(records, f"{feed_name}_loaded", "replace")
+
+    counts, sensors = _concurrently([load("counts", schemas.FEED_COUNTS), load("sensors", schemas.SENSOR_LOCATIONS)])
+    return full_refresh(spark, counts, sensors, staging, periods)
+
+
 def incremental_refresh(
     spark: SparkSession,
     counts_base: DataFrame,

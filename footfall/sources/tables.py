@@ -30,6 +30,11 @@ def restriction_periods(spark: SparkSession, folder: str) -> DataFrame:
     return schemas.conform(read_table(spark, folder, "restriction_periods"), schemas.RESTRICTION_PERIODS)
 
 
+def feed_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw page fetches of the towns' monthly complete downloads."""
+    return read_table(spark, folder, "feed_downloads")
+
+
 def feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Raw page fetches of a later download of both feeds."""
     return schemas.conform(read_table(spark, folder, "feed_pages"), schemas.FEED_PAGES)
