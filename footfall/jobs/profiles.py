@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from footfall.operators import profile
 from footfall.operators.profile import CATEGORY_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
+from footfall.plans.staging import Staging
 from footfall.sources import tables
 
 COUNT_COLUMNS = (
@@ -16,6 +18,8 @@ SENSOR_COLUMNS = (
     "sensor_id", "sensor_description", "sensor_name", "installation_date", "status", "note",
     "direction_1", "direction_2", "latitude", "longitude", "location",
 )
+SENSOR_NUMBERS = ("sensor_id", "latitude", "longitude")
+SENSOR_TEXTS = tuple(c for c in SENSOR_COLUMNS if c not in SENSOR_NUMBERS)
 
 
 def _counts(spark, folder):
@@ -202,3 +206,42 @@ PROFILE_MISSING_DISTANCE_SQL = " UNION ALL ".join(
     for i, a in enumerate(COUNT_COLUMNS)
     for b in COUNT_COLUMNS[i + 1 :]
 )
+
+
+def profile_sensor_locations(spark: SparkSession, folder: str, staging: Staging | None = None) -> DataFrame:
+    """Statistics of every column of the raw sensor table; NaN counts as missing.
+
+    Stages the other profiles beside them as ``profile_sensor_*``: value
+    counts, histogram, common and extreme values, the joint histogram of the
+    coordinates, correlations, and patterns and distances of missing values.
+    """
+    staging = staging or Staging(spark)
+    raw = tables.sensor_locations(spark, folder).select(*SENSOR_COLUMNS)
+    sensors = raw.withColumns({c: F.when(~F.isnan(c), F.col(c)) for c in ("latitude", "longitude")})
+    side_tables = {
+        "values": profile.category_counts(sensors, SENSOR_TEXTS),
+        "histogram": profile.histogram(sensors, SENSOR_NUMBERS, value_type="double"),
+        "common_values": profile.common_values(sensors, SENSOR_NUMBERS, value_type="double"),
+        "extreme_values": profile.extreme_values(sensors, SENSOR_NUMBERS, value_type="double"),
+        "interactions": profile.interaction(sensors, "latitude", "longitude", value_type="double"),
+        "correlation": profile.correlation(sensors, SENSOR_NUMBERS),
+        "missing_patterns": profile.missing_patterns(sensors),
+        "missing_distance": profile.missing_distance(sensors),
+    }
+    for name, table in side_tables.items():
+        staging.write(table, f"profile_sensor_{name}", "replace")
+    return profile.column_summary(sensors, SENSOR_NUMBERS, SENSOR_TEXTS)
+
+
+PROFILE_SENSOR_LOCATIONS_SQL = " UNION ALL ".join(
+    f"""SELECT '{c}' AS column_name, count(DISTINCT {c}) AS n_distinct,
+  100 * count(DISTINCT {c}) / nullif(count({c}), 0) AS distinct_pct,
+  count(*) - count({c}) AS n_missing, 100 * (count(*) - count({c})) / count(*) AS missing_pct, """
+    + (
+        f"min({c})::DOUBLE AS min_value, max({c})::DOUBLE AS max_value, avg({c}) AS mean_value, count(CASE WHEN {c} < 0 THEN 1 END) AS n_negative"
+        if c in SENSOR_NUMBERS
+        else "NULL::DOUBLE AS min_value, NULL::DOUBLE AS max_value, NULL::DOUBLE AS mean_value, NULL::BIGINT AS n_negative"
+    )
+    + " FROM sensor_locations"
+    for c in SENSOR_COLUMNS
+)

@@ -122,9 +122,11 @@ def numeric_summary(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, value_
     )
 
 
-def _exact_bin(v, lo, hi, bins: int):
+def _exact_bin(v, lo, hi, bins: int, value_type: str = "bigint"):
     width = hi - lo
     scaled = (v - lo) * F.lit(bins)
+    if value_type == "double":
+        return F.when(width == 0, 1).otherwise(F.least(F.floor(scaled / width) + 1, F.lit(bins))).cast("int")
     return (
         F.when(width == 0, F.lit(1))
         .when(v == hi, F.lit(bins))
@@ -133,18 +135,19 @@ def _exact_bin(v, lo, hi, bins: int):
     )
 
 
-def histogram(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, bins: int = 10) -> DataFrame:
+def histogram(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, bins: int = 10, value_type: str = "bigint") -> DataFrame:
     """Equal-width histogram per column, empty bins included with count 0.
 
     ``bin = floor(bins * (v - min) / (max - min)) + 1`` in integer
     arithmetic; the maximum falls in the last bin and a constant column has
-    a single bin.  All-null columns produce no rows.
+    a single bin.  All-null columns produce no rows.  Columns with fractions
+    need ``value_type`` double, here and in the profiles below.
     """
-    vc = value_counts(df, cols, "bigint").where(F.col("value").isNotNull())
+    vc = value_counts(df, cols, value_type).where(F.col("value").isNotNull())
     stats = vc.groupBy("column_name").agg(F.min("value").alias("lo"), F.max("value").alias("hi"))
     counted = (
         vc.join(stats, "column_name")
-        .withColumn("bin", _exact_bin(F.col("value"), F.col("lo"), F.col("hi"), bins))
+        .withColumn("bin", _exact_bin(F.col("value"), F.col("lo"), F.col("hi"), bins, value_type))
         .groupBy("column_name", "bin")
         .agg(F.sum("count").alias("count"))
     )
@@ -170,9 +173,9 @@ def histogram(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, bins: int =
     )
 
 
-def common_values(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, k: int = 10) -> DataFrame:
+def common_values(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, k: int = 10, value_type: str = "bigint") -> DataFrame:
     """The ``k`` most frequent non-null values per column (ties: smaller value first)."""
-    vc = value_counts(df, cols, "bigint")
+    vc = value_counts(df, cols, value_type)
     totals = vc.groupBy("column_name").agg(F.sum("count").alias("n_rows"))
     w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
     top = vc.where(F.col("value").isNotNull()).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -185,9 +188,9 @@ def common_values(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, k: int =
     )
 
 
-def extreme_values(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, k: int = 10) -> DataFrame:
+def extreme_values(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, k: int = 10, value_type: str = "bigint") -> DataFrame:
     """The ``k`` smallest ('min') and largest ('max') distinct values per column, with counts."""
-    vc = value_counts(df, cols, "bigint").where(F.col("value").isNotNull())
+    vc = value_counts(df, cols, value_type).where(F.col("value").isNotNull())
     sides = []
     for side, order in (("min", F.col("value").asc()), ("max", F.col("value").desc())):
         w = Window.partitionBy("column_name").orderBy(order)
@@ -218,16 +221,34 @@ def categorical_summary(df: DataFrame, cols: Sequence[str] = TEXT_COLUMNS) -> Da
     )
 
 
+def column_summary(df: DataFrame, numeric: Sequence[str], texts: Sequence[str]) -> DataFrame:
+    """Distinct and missing values of every column, with the range and mean of the numeric ones."""
+    n_rows = df.agg(F.count(F.lit(1))).scalar()
+    numbers = numeric_summary(df, numeric, "double").drop("n_zero")
+    both = numbers.unionByName(categorical_summary(df, texts).select("column_name", "n_distinct", "n_missing"), allowMissingColumns=True)
+    return both.select(
+        "column_name",
+        "n_distinct",
+        F.try_divide(F.lit(100.0) * F.col("n_distinct"), n_rows - F.col("n_missing")).alias("distinct_pct"),
+        "n_missing",
+        (F.lit(100.0) * F.col("n_missing") / n_rows).alias("missing_pct"),
+        F.col("min").alias("min_value"),
+        F.col("max").alias("max_value"),
+        F.col("mean").alias("mean_value"),
+        "n_negative",
+    )
+
+
 def category_counts(df: DataFrame, cols: Sequence[str] = CATEGORY_COLUMNS) -> DataFrame:
     """Count of every value (null included) of each category column."""
     return value_counts(df, cols, "string")
 
 
-def interaction(df: DataFrame, x: str = "time", y: str = "hourly_counts", bins: int = 10) -> DataFrame:
+def interaction(df: DataFrame, x: str = "time", y: str = "hourly_counts", bins: int = 10, value_type: str = "bigint") -> DataFrame:
     """Joint equal-width histogram of two numeric columns over rows where both are set."""
     pairs = (
         df.where(F.col(x).isNotNull() & F.col(y).isNotNull())
-        .groupBy(F.col(x).cast("long").alias("x"), F.col(y).cast("long").alias("y"))
+        .groupBy(F.col(x).cast(value_type).alias("x"), F.col(y).cast(value_type).alias("y"))
         .agg(F.count(F.lit(1)).alias("n"))
     )
     stats = pairs.select(
@@ -235,8 +256,8 @@ def interaction(df: DataFrame, x: str = "time", y: str = "hourly_counts", bins:
             F.min("x").alias("xlo"), F.max("x").alias("xhi"), F.min("y").alias("ylo"), F.max("y").alias("yhi")
         )
     ).scalar()
-    xb = _exact_bin(F.col("x"), stats.getField("xlo"), stats.getField("xhi"), bins)
-    yb = _exact_bin(F.col("y"), stats.getField("ylo"), stats.getField("yhi"), bins)
+    xb = _exact_bin(F.col("x"), stats.getField("xlo"), stats.getField("xhi"), bins, value_type)
+    yb = _exact_bin(F.col("y"), stats.getField("ylo"), stats.getField("yhi"), bins, value_type)
     return pairs.groupBy(xb.alias("x_bin"), yb.alias("y_bin")).agg(F.sum("n").cast("long").alias("count"))
 
 
