@@ -33,9 +33,9 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of near duplicates, keep the document with the smallest id."""
+    """Of documents that share 80 % of their runs of five words, keep the one with the smallest id."""
     docs = keyed(docs)
-    groups = near_duplicate_groups(docs, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id").distinct()
+    groups = near_duplicate_groups(docs, length=5, share=80, id_col=ROW).select(F.col("doc_id").alias(ROW), "component_id").distinct()
     ids = docs.select(ROW, "doc_id").distinct()
     first = groups.join(ids, ROW).groupBy("component_id").agg(F.min_by(ROW, F.struct(F.col("doc_id").isNull(), "doc_id", ROW)).alias(ROW))
     return docs.join(first.select(ROW), ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)

@@ -24,32 +24,28 @@ from footfall.llm.scratch import stage
 from footfall.llm.tokens import ranges
 from footfall.llm.words import join_hashes, mix, slices, window_hashes, word_hashes
 
-WORDS = 3
-#: Two documents link when 100 times the shared shingles reach 90 times all of theirs.
-SHARE = 90
-RADIUS = 1 - SHARE / 100
 #: Regions up to this size are not split further.
 SMALL = 16
 PIVOTS = 4
 
 
-def size_levels(most: int) -> np.ndarray:
+def size_levels(most: int, share: int) -> np.ndarray:
     """Least set size of each level; a near set lies in the same level or the next."""
     bounds = [1]
     while bounds[-1] <= most:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 6 // 5))
+        bounds.append(max(bounds[-1] + 1, bounds[-1] * 108 // share))
     return np.array(bounds)
 
 
-def shingle_sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
+def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray]]:
     """Index and sorted distinct shingle hashes of each text; one with fewer words has them all as one shingle."""
     for a, b in slices(texts):
         words, first = word_hashes(texts[a:b], lower=True)
-        windows = window_hashes(words, WORDS)
+        windows = window_hashes(words, length)
         for i, (start, end) in enumerate(zip(first[:-1].tolist(), first[1:].tolist(), strict=True), a):
             n = end - start
-            if n >= WORDS:
-                yield i, np.unique(windows[start : end - WORDS + 1])
+            if n >= length:
+                yield i, np.unique(windows[start : end - length + 1])
             else:
                 yield i, window_hashes(words[start:end], n) + np.uint64(n) if n else words[:0]
 
@@ -59,14 +55,14 @@ def set_hash(shingles: np.ndarray) -> np.int64:
     return mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]
 
 
-def segment_keys(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
+def segment_keys(shingles: np.ndarray, levels: np.ndarray, share: int) -> np.ndarray:
     """Keys of which any two near, but different sets share one."""
     n, keys = len(shingles), []
     level = int(np.searchsorted(levels, n, "right"))
     spread = mix(shingles)
-    for at in {level, int(np.searchsorted(levels, 100 * n // SHARE, "right"))}:
+    for at in {level, int(np.searchsorted(levels, 100 * n // share, "right"))}:
         # Sets below the level's end differ in fewer shingles than there are segments.
-        segments = 2 * int(levels[at] - 1) * (100 - SHARE) // (100 + SHARE) + 1
+        segments = 2 * int(levels[at] - 1) * (100 - share) // (100 + share) + 1
         if segments > 1:
             sums = np.zeros(segments, np.uint64)
             np.add.at(sums, ((spread >> np.uint64(33)) % np.uint64(segments)).astype(np.int64), spread)
@@ -74,23 +70,26 @@ def segment_keys(shingles: np.ndarray, levels: np.ndarray) -> np.ndarray:
     return np.concatenate(keys) if keys else shingles[:0]
 
 
-def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        found = [(len(s), set_hash(s) if len(s) else None) for _, s in shingle_sets(batch.column(1))]
-        sizes, nodes = zip(*found, strict=True) if found else ([], [])
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())], names=["doc_id", "n_shingles", "node"])
+def _describer(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [(len(s), set_hash(s) if len(s) else None) for _, s in shingle_sets(batch.column(1), length)]
+            sizes, nodes = zip(*found, strict=True) if found else ([], [])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sizes, pa.int64()), pa.array(nodes, pa.int64())], names=["doc_id", "n_shingles", "node"])
+
+    return describe
 
 
-def _send(buckets: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _sender(buckets: int, length: int, share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = {}
-            levels = size_levels(2)
-            for _, shingles in shingle_sets(batch.column(1)):
+            levels = size_levels(2, share)
+            for _, shingles in shingle_sets(batch.column(1), length):
                 if len(shingles) * 2 > levels[-1]:
-                    levels = size_levels(len(shingles) * 4)
+                    levels = size_levels(len(shingles) * 4, share)
                 if len(shingles) and (node := set_hash(shingles)) not in sets:
-                    sets[node] = segment_keys(shingles, levels)
+                    sets[node] = segment_keys(shingles, levels, share)
             if not sets:
                 continue
             keys = np.concatenate(list(sets.values()))
@@ -119,7 +118,8 @@ def _pair_up(table: pa.Table) -> pa.Table:
 class Region:
     """Sets that may be near each other, and the groups that links have joined so far."""
 
-    def __init__(self, sets: list[np.ndarray]) -> None:
+    def __init__(self, sets: list[np.ndarray], share: int) -> None:
+        self.share, self.radius = share, 1 - share / 100
         self.sizes = np.array([len(s) for s in sets])
         self.starts = np.cumsum(self.sizes) - self.sizes
         distinct, self.ids, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
@@ -137,7 +137,7 @@ class Region:
         shared = np.add.reduceat(self.mine[self.ids[ranges(self.starts[members], sizes)]], np.cumsum(sizes) - sizes)
         self.mine[own] = 0
         both = sizes + self.sizes[pivot] - shared
-        for m in members[100 * shared >= SHARE * both]:
+        for m in members[100 * shared >= self.share * both]:
             if self.group[m] != self.group[pivot]:
                 self.links.append((pivot, int(m)))
                 self.group[self.group == self.group[m]] = self.group[pivot]
@@ -156,7 +156,7 @@ class Region:
             if not len(rest):
                 continue
             # A near document of x lies at most two radii further from x's nearest pivot than from its own.
-            inside = away <= away.min(axis=0) + 2 * RADIUS + 1e-9
+            inside = away <= away.min(axis=0) + 2 * self.radius + 1e-9
             if len(rest) > SMALL and inside.sum() <= 1.5 * len(rest) and inside.sum(axis=1).max() <= 0.8 * len(rest):
                 waiting += [rest[k] for k in inside if k.any()]
             else:
@@ -168,27 +168,34 @@ class Region:
         for k in range(len(members) - 1):
             near = self.group[members[k + 1 :]] != self.group[members[k]]
             for distance in away:
-                near &= np.abs(distance[k + 1 :] - distance[k]) <= RADIUS + 1e-9
+                near &= np.abs(distance[k + 1 :] - distance[k]) <= self.radius + 1e-9
             if near.any():
                 self.distances(int(members[k]), members[k + 1 :][near])
 
 
-def _join_region(table: pa.Table) -> pa.Table:
-    nodes = table["node"].to_pylist()
-    links = Region([np.frombuffer(s, "<u8") for s in table["shingles"].to_pylist()]).join()
-    return pa.Table.from_arrays([pa.array([nodes[link[k]] for link in links], pa.int64()) for k in (0, 1)], names=["src", "dst"])
+def _joiner(share: int) -> Callable[[pa.Table], pa.Table]:
+    def join(table: pa.Table) -> pa.Table:
+        nodes = table["node"].to_pylist()
+        links = Region([np.frombuffer(s, "<u8") for s in table["shingles"].to_pylist()], share).join()
+        return pa.Table.from_arrays([pa.array([nodes[link[k]] for link in links], pa.int64()) for k in (0, 1)], names=["src", "dst"])
+
+    return join
 
 
-def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        sets = [s for _, s in shingle_sets(batch.column(0))]
-        yield pa.RecordBatch.from_arrays([pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
+def _sets(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [s for _, s in shingle_sets(batch.column(0), length)]
+            yield pa.RecordBatch.from_arrays([pa.array([set_hash(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())], names=["node", "shingles"])
+
+    return find
 
 
-def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, length: int = 3, share: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per input row: doc_id, n_shingles, and component_id, the smallest id that links lead to.
 
-    Shingles are three consecutive words, A-Z in lower case.  A null text, or
+    Shingles are ``length`` consecutive words, A-Z in lower case.  Two texts link
+    when they share at least ``share`` percent of all their shingles.  A null text, or
     one without words, has no shingles and links with nothing, not even its
     copies; its component is its own id.  Rows that repeat an id are judged by
     their own texts.  A row without an id joins a group only as a copy of a row that has
@@ -196,16 +203,16 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """
     spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
-    described = stage(docs.mapInArrow(_describe, "doc_id long, n_shingles long, node long"), "shingle-sets")
+    described = stage(docs.mapInArrow(_describer(length), "doc_id long, n_shingles long, node long"), "shingle-sets")
     buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sent = docs.select(F.lit(0), "text").mapInArrow(_send(buckets), "bucket int, keys binary, nodes binary")
+    sent = docs.select(F.lit(0), "text").mapInArrow(_sender(buckets, length, share), "bucket int, keys binary, nodes binary")
     pairs = stage(sent.groupBy("bucket").applyInArrow(_pair_up, "src long, dst long").distinct(), "segment-pairs")
     regions = connected(pairs).select(F.col("id").alias("node"), F.col("label").alias("region"))
     # One text for each set that needs comparing.
     chosen = described.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(regions, "node", "left_semi")
     texts = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
-    sets = texts.mapInArrow(_sets, "node long, shingles binary").dropDuplicates(["node"]).join(regions, "node")
-    links = stage(sets.groupBy("region").applyInArrow(_join_region, "src long, dst long"), "near-duplicates")
+    sets = texts.mapInArrow(_sets(length), "node long, shingles binary").dropDuplicates(["node"]).join(regions, "node")
+    links = stage(sets.groupBy("region").applyInArrow(_joiner(share), "src long, dst long"), "near-duplicates")
     groups = connected(links).select(F.col("id").alias("node"), "label")
     least = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     least = least.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))

@@ -67,7 +67,7 @@ def repeated_bytes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Group all documents whose word shingles are nearly the same."""
-    return near_duplicate_groups(table(spark, sf_dir, "documents"))
+    return near_duplicate_groups(table(spark, sf_dir, "documents"), length=3, share=90)
 
 
 def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:

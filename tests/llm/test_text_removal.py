@@ -6,6 +6,7 @@ from collections import Counter
 
 import pytest
 
+from corpus_pipeline import keep_one_of_each
 from footfall.llm.jaccard_join import near_duplicate_groups
 from footfall.llm.substring_dedup import remove_repeated_passages
 from footfall.llm.suffix_merge import remove_all_repeats
@@ -85,6 +86,13 @@ def test_near_duplicates_equal_all_pairs(docs, texts):
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
+    """Invented texts: 2 is 1 with 18 % more words, 3 is 1 with half as many more."""
+    words = [f"w{i}" for i in range(300)]
+    rows = [(i, " ".join(words[:n]), "x", None, 1) for i, n in ((1, 200), (2, 236), (3, 300))]
+    assert sorted(r.doc_id for r in keep_one_of_each(spark, spark.createDataFrame(rows, SCHEMA), "").collect()) == [1, 3]
+
+
 @pytest.mark.parametrize("job", [remove_repeated_passages, remove_all_repeats, near_duplicate_groups])
 def test_empty_table_and_rows_without_id(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
