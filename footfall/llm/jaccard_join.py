@@ -5,9 +5,11 @@ a few pivots tell which documents can't be near each other.  Each document
 belongs to the region of its nearest pivot, and to every other region that a
 near document could lie in; regions are joined recursively and exactly.
 
-The first regions come from a property of near sets: they differ in so few
-shingles that, dealt into one segment more than that by hash, at least one
-segment is equal.  Documents without an equal segment are never compared.
+The first regions come from shingles that few texts hold.  A near set lacks
+fewer of a text's shingles than some number, so among that many of the rarest
+ones at least one is shared.  A text with enough shingles of its own shares none
+of these and is never compared.  Half of all shingles, by hash, are counted;
+texts of which too few lie in that half are also compared by all of theirs.
 """
 
 from __future__ import annotations
@@ -16,25 +18,26 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from footfall.llm.groups import connected
 from footfall.llm.scratch import stage
 from footfall.llm.tokens import ranges
-from footfall.llm.words import join_hashes, mix, slices, window_hashes, word_hashes
+from footfall.llm.words import mix, slices, window_hashes, word_hashes
 
 #: Regions up to this size are not split further.
 SMALL = 16
 PIVOTS = 4
+#: Regions up to this number of sets are joined in one task.
+LARGE = 10_000
+#: Pivots that split a larger region over tasks.
+SPREAD = 16
+#: Shingles that a task sends together.
+TOGETHER = 4_000_000
 
-
-def size_levels(most: int, share: int) -> np.ndarray:
-    """Least set size of each level; a near set lies in the same level or the next."""
-    bounds = [1]
-    while bounds[-1] <= most:
-        bounds.append(max(bounds[-1] + 1, bounds[-1] * 108 // share))
-    return np.array(bounds)
+SENT = "bucket int, batch long, keys binary, owners binary, counts binary"
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -55,19 +58,23 @@ def set_hash(shingles: np.ndarray) -> np.int64:
     return mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]
 
 
-def segment_keys(shingles: np.ndarray, levels: np.ndarray, share: int) -> np.ndarray:
-    """Keys of which any two near, but different sets share one."""
-    n, keys = len(shingles), []
-    level = int(np.searchsorted(levels, n, "right"))
-    spread = mix(shingles)
-    for at in {level, int(np.searchsorted(levels, 100 * n // share, "right"))}:
-        # Sets below the level's end differ in fewer shingles than there are segments.
-        segments = 2 * int(levels[at] - 1) * (100 - share) // (100 + share) + 1
-        if segments > 1:
-            sums = np.zeros(segments, np.uint64)
-            np.add.at(sums, ((spread >> np.uint64(33)) % np.uint64(segments)).astype(np.int64), spread)
-            keys.append(join_hashes(sums, np.arange(segments, dtype=np.uint64) + np.uint64(at << 32)))
-    return np.concatenate(keys) if keys else shingles[:0]
+def rare_needed(n: int, share: int) -> int:
+    """How many of a set's n shingles always include one of any near set."""
+    return n - (share * n + 99) // 100 + 1
+
+
+def _rows(names: str, types: list[pa.DataType], rows: list[tuple]) -> pa.RecordBatch:
+    columns = zip(*rows, strict=True) if rows else [[]] * len(types)
+    return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[c.split()[0] for c in names.split(", ")])
+
+
+SENT_TYPES = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+
+
+def _cuts(keys: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
+    """Bucket, start and end of the sorted keys that fall into each bucket."""
+    bounds = np.searchsorted(keys, np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64)).tolist()
+    return [(k, a, b) for k, (a, b) in enumerate(zip([0, *bounds], [*bounds, len(keys)], strict=True)) if b > a]
 
 
 def _describer(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -81,29 +88,85 @@ def _describer(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 
 
 def _sender(buckets: int, length: int, share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Shingles to count, and for each batch a row without counts: its sets, and how many shared shingles each may need at most."""
+
+    def pack(name: int, parts: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        nodes, needed, keys = zip(*parts, strict=True)
+        sizes = np.array([len(k) for k in keys])
+        owners, keys = np.repeat(np.arange(len(parts), dtype=np.uint32), sizes), np.concatenate(keys)
+        order = np.argsort(keys)
+        owners, keys = owners[order], keys[order]
+        rows = [(k, name, keys[a:b].tobytes(), owners[a:b].tobytes(), None) for k, a, b in _cuts(keys, buckets)]
+        # Shingles that no other text holds count as the rarest ones.
+        rows.append((name % buckets, name, np.array(nodes, np.int64).tobytes(), (np.array(needed) - sizes).tobytes(), b""))
+        return _rows(SENT, SENT_TYPES, rows)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        name = TaskContext.get().partitionId() << 24
         for batch in batches:
-            sets = {}
-            levels = size_levels(2, share)
+            parts, seen, waiting = [], set(), 0
             for _, shingles in shingle_sets(batch.column(1), length):
-                if len(shingles) * 2 > levels[-1]:
-                    levels = size_levels(len(shingles) * 4, share)
-                if len(shingles) and (node := set_hash(shingles)) not in sets:
-                    sets[node] = segment_keys(shingles, levels, share)
-            if not sets:
-                continue
-            keys = np.concatenate(list(sets.values()))
-            nodes = np.repeat(np.array(list(sets), np.int64), [len(k) for k in sets.values()])
-            order = np.argsort(keys)
-            keys, nodes = keys[order], nodes[order]
-            bounds = np.searchsorted(keys, np.array([(i << 64) // buckets for i in range(1, buckets)], np.uint64))
-            cuts = [(k, a, b) for k, (a, b) in enumerate(zip([0, *bounds], [*bounds, len(keys)], strict=True)) if b > a]
-            columns = [[k for k, _, _ in cuts], [keys[a:b].tobytes() for _, a, b in cuts], [nodes[a:b].tobytes() for _, a, b in cuts]]
-            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, (pa.int32(), pa.binary(), pa.binary()), strict=True)], names=["bucket", "keys", "nodes"])
+                if not len(shingles) or (node := int(set_hash(shingles))) in seen:
+                    continue
+                seen.add(node)
+                needed, half = rare_needed(len(shingles), share), shingles[: np.searchsorted(shingles, np.uint64(1 << 63))]
+                parts.append((node, needed, mix(half)))
+                if len(half) < needed:
+                    parts.append((node, needed, mix(shingles + np.uint64(1))))
+                waiting += len(shingles)
+                if waiting > TOGETHER:
+                    yield pack(name, parts)
+                    name, parts, waiting = name + 1, [], 0
+            if parts:
+                yield pack(name, parts)
+                name += 1
 
     return send
 
 
+def _count(table: pa.Table) -> pa.Table:
+    """Tell each batch which of its shingles occur elsewhere too, and how often."""
+    sent = table.to_pylist()
+    asked = [row for row in sent if row["counts"] is None]
+    answers = [tuple(row.values()) for row in sent if row["counts"] is not None]
+    if asked:
+        keys = np.concatenate([np.frombuffer(row["keys"], "<u8") for row in asked])
+        order = np.argsort(keys)
+        first = np.flatnonzero(np.append(True, keys[order][1:] != keys[order][:-1]))
+        times = np.diff(np.append(first, len(keys)))
+        counts = np.empty(len(keys), np.int64)
+        counts[order] = np.repeat(times, times)
+        at = 0
+        for row in asked:
+            owners = np.frombuffer(row["owners"], "<u4")
+            own, found = keys[at : at + len(owners)], counts[at : at + len(owners)]
+            at += len(owners)
+            if (again := found > 1).any():
+                answers.append((row["bucket"], row["batch"], own[again].tobytes(), owners[again].tobytes(), found[again].tobytes()))
+    return pa.Table.from_batches([_rows(SENT, SENT_TYPES, answers)])
+
+
+def _chooser(buckets: int) -> Callable[[pa.Table], pa.Table]:
+    """The rarest shingles of each set of a batch, as far as other texts hold them."""
+
+    def choose(table: pa.Table) -> pa.Table:
+        rows = table.to_pylist()
+        about = next(row for row in rows if row["counts"] == b"")
+        nodes, short = np.frombuffer(about["keys"], "<i8"), np.frombuffer(about["owners"], "<i8")
+        keys, owners, counts = (np.concatenate([np.frombuffer(row[c], t) for row in rows if row is not about] or [np.empty(0, t)]) for c, t in (("keys", "<u8"), ("owners", "<u4"), ("counts", "<i8")))
+        order = np.lexsort((keys, counts, owners))
+        keys, owners = keys[order], owners[order]
+        shared = np.bincount(owners, minlength=len(nodes))
+        place = np.arange(len(keys)) - (np.cumsum(shared) - shared)[owners]
+        chosen = place < (short + shared)[owners]
+        keys, found = keys[chosen], nodes[owners[chosen]]
+        order = np.argsort(keys)
+        keys, found = keys[order], found[order]
+        return pa.Table.from_batches([_rows("bucket, keys, nodes", [pa.int32(), pa.binary(), pa.binary()], [(k, keys[a:b].tobytes(), found[a:b].tobytes()) for k, a, b in _cuts(keys, buckets)])])
+
+    return choose
+
+
 def _pair_up(table: pa.Table) -> pa.Table:
     """For each key that several sets share, a pair of the smallest with each other one."""
     keys, nodes = (np.concatenate([np.frombuffer(x, t) for x in table[c].to_pylist()]) for c, t in (("keys", "u8"), ("nodes", "i8")))
@@ -118,7 +181,7 @@ def _pair_up(table: pa.Table) -> pa.Table:
 class Region:
     """Sets that may be near each other, and the groups that links have joined so far."""
 
-    def __init__(self, sets: list[np.ndarray], share: int) -> None:
+    def __init__(self, sets: list[np.ndarray], share: int, groups: np.ndarray | None = None) -> None:
         self.share, self.radius = share, 1 - share / 100
         self.sizes = np.array([len(s) for s in sets])
         self.starts = np.cumsum(self.sizes) - self.sizes
@@ -126,7 +189,7 @@ class Region:
         self.mine = np.zeros(len(distinct), np.int64)
         #: How common a set's shingles are: the text that others are copies of comes out highest.
         self.central = np.add.reduceat(times[self.ids], self.starts) / self.sizes
-        self.group = np.arange(len(sets))
+        self.group = np.arange(len(sets)) if groups is None else np.unique(groups, return_inverse=True)[1]
         self.links: list[tuple[int, int]] = []
 
     def distances(self, pivot: int, members: np.ndarray) -> np.ndarray:
@@ -176,12 +239,84 @@ class Region:
 def _joiner(share: int) -> Callable[[pa.Table], pa.Table]:
     def join(table: pa.Table) -> pa.Table:
         nodes = table["node"].to_pylist()
-        links = Region([np.frombuffer(s, "<u8") for s in table["shingles"].to_pylist()], share).join()
+        links = Region([np.frombuffer(s, "<u8") for s in table["shingles"].to_pylist()], share, table["label"].to_numpy()).join()
         return pa.Table.from_arrays([pa.array([nodes[link[k]] for link in links], pa.int64()) for k in (0, 1)], names=["src", "dst"])
 
     return join
 
 
+def _measurer(share: int) -> Callable[[pa.Table], pa.Table]:
+    """For each set the pivots within the radius, and those within twice the radius only."""
+
+    def measure(table: pa.Table) -> pa.Table:
+        pivots = table["pivot"].to_numpy()
+        region = Region([np.frombuffer(s, "<u8") for s in table["shingles"].to_pylist()], share)
+        members, at = np.flatnonzero(~pivots), np.flatnonzero(pivots)
+        nodes = table["node"].to_numpy()
+        away = np.stack([region.distances(int(p), members) for p in at])
+        near = away <= region.radius + 1e-9
+        close = ~near & (away <= 2 * region.radius + 1e-9)
+        lists = [pa.array([nodes[at[m]].tolist() for m in mask.T], pa.list_(pa.int64())) for mask in (near, close)]
+        rest = table.select(["region", "node", "shingles"]).take(pa.array(members))
+        return rest.append_column("near", lists[0]).append_column("close", lists[1])
+
+    return measure
+
+
+def _split(sets: DataFrame, sizes: DataFrame, share: int, large: int) -> tuple[DataFrame, DataFrame]:
+    """Links of large regions' sets to pivots, and what is left to compare, in cells of at most ``large`` sets.
+
+    A set within the radius of a pivot belongs to it.  What is near such a set
+    lies within two radii of the pivot, so the pivot's sets meet only those, and
+    of them only the ones that no links connect with it yet.  Sets without a
+    pivot meet each other.  Where either side is large, each part of one side
+    meets each part of the other in a cell of its own.
+    """
+    half = max(1, large // 2)
+    sets = sets.join(F.broadcast(sizes), "region")
+    parts = F.ceil(F.col("n") / half).cast("int")
+    chosen = sets.groupBy("region", "n", F.pmod(F.xxhash64("node"), F.lit(SPREAD)).alias("slot")).agg(F.min(F.struct("node", "shingles")).alias("p"))
+    everywhere = chosen.select("region", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"), "p.node", "p.shingles", F.lit(True).alias("pivot"))
+    spread = sets.select("region", F.pmod(F.hash("node"), parts).alias("part"), "node", "shingles", F.lit(False).alias("pivot"))
+    measured = spread.unionByName(everywhere).groupBy("region", "part").applyInArrow(_measurer(share), "region long, node long, shingles binary, near array<long>, close array<long>")
+    measured = stage(measured, "pivot-distances")
+    links = measured.select(F.explode("near").alias("src"), F.col("node").alias("dst"))
+    labels = connected(links)
+    known = measured.join(labels.withColumnRenamed("id", "node"), "node", "left").withColumn("label", F.coalesce("label", "node"))
+    of_pivot = labels.select(F.col("id").alias("cell"), F.col("label").alias("other"))
+    row = ["cell", "node", "shingles", "label"]
+    guests = known.withColumn("cell", F.explode("close")).join(of_pivot, "cell").where("label != other").select(row)
+    hosts = known.where(F.size("near") > 0).withColumn("cell", F.element_at("near", 1)).select(row)
+    loose = known.where(F.size("near") == 0).withColumn("cell", F.col("region")).select(row)
+
+    def count(side: DataFrame, name: str) -> DataFrame:
+        return side.groupBy("cell").agg(F.ceil(F.count("*") / half).cast("int").alias(name))
+
+    def numbers(name: str) -> F.Column:
+        return F.explode(F.sequence(F.lit(0), F.col(name) - 1))
+
+    both = count(hosts, "a").join(count(guests, "b"), "cell")
+    hosts = hosts.join(both, "cell").withColumn("i", F.pmod(F.hash("node"), "a")).withColumn("j", numbers("b"))
+    guests = guests.join(both, "cell").withColumn("j", F.pmod(F.hash("node"), "b")).withColumn("i", numbers("a"))
+    loose = loose.join(count(loose, "a"), "cell").withColumn("own", F.pmod(F.hash("node"), "a")).withColumn("other", numbers("a"))
+    loose = loose.withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other"))
+    cells = [side.select(F.struct(F.lit(kind).alias("kind"), "cell", "i", "j").alias("region"), "node", "shingles", "label") for kind, side in enumerate((loose, hosts.unionByName(guests)))]
+    return links.where("src != dst"), cells[0].unionByName(cells[1])
+
+
+def _links(sets: DataFrame, regions: DataFrame, share: int, large: int) -> DataFrame:
+    """Links that connect all sets of each region which chains of near sets connect."""
+    sizes = stage(regions.groupBy("region").agg(F.count("*").alias("n")).where(F.col("n") > large), "large-regions")
+    alone = sets.withColumn("label", F.col("node"))
+    if sizes.isEmpty():
+        return alone.groupBy("region").applyInArrow(_joiner(share), "src long, dst long")
+    sets = stage(sets, "large-region-sets")
+    to_pivots, cells = _split(sets, sizes, share, large)
+    alone = sets.withColumn("label", F.col("node")).join(F.broadcast(sizes), "region", "left_anti")
+    found = [x.groupBy("region").applyInArrow(_joiner(share), "src long, dst long") for x in (alone, cells)]
+    return to_pivots.unionByName(found[0]).unionByName(found[1])
+
+
 def _sets(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -191,28 +326,33 @@ def _sets(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
     return find
 
 
-def near_duplicate_groups(docs: DataFrame, length: int = 3, share: int = 90, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def candidate_pairs(docs: DataFrame, length: int, share: int) -> DataFrame:
+    """Pairs (src, dst) that connect every two sets which may be near each other."""
+    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = docs.select(F.lit(0), "text").mapInArrow(_sender(buckets, length, share), SENT)
+    counted = sent.groupBy("bucket").applyInArrow(_count, SENT)
+    rare = counted.groupBy("batch").applyInArrow(_chooser(buckets), "bucket int, keys binary, nodes binary")
+    return stage(rare.groupBy("bucket").applyInArrow(_pair_up, "src long, dst long").distinct(), "rare-shingle-pairs")
+
+
+def near_duplicate_groups(docs: DataFrame, length: int = 3, share: int = 90, id_col: str = "doc_id", text_col: str = "text", large: int = LARGE) -> DataFrame:
     """One row per input row: doc_id, n_shingles, and component_id, the smallest id that links lead to.
 
     Shingles are ``length`` consecutive words, A-Z in lower case.  Two texts link
     when they share at least ``share`` percent of all their shingles.  A null text, or
     one without words, has no shingles and links with nothing, not even its
     copies; its component is its own id.  Rows that repeat an id are judged by
-    their own texts.  A row without an id joins a group only as a copy of a row that has
+    their own texts.  Regions of more than ``large`` sets are split over tasks.  A row without an id joins a group only as a copy of a row that has
     one.  Other columns are ignored.
     """
-    spark = docs.sparkSession
     docs = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     described = stage(docs.mapInArrow(_describer(length), "doc_id long, n_shingles long, node long"), "shingle-sets")
-    buckets = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    sent = docs.select(F.lit(0), "text").mapInArrow(_sender(buckets, length, share), "bucket int, keys binary, nodes binary")
-    pairs = stage(sent.groupBy("bucket").applyInArrow(_pair_up, "src long, dst long").distinct(), "segment-pairs")
-    regions = connected(pairs).select(F.col("id").alias("node"), F.col("label").alias("region"))
+    regions = connected(candidate_pairs(docs, length, share)).select(F.col("id").alias("node"), F.col("label").alias("region"))
     # One text for each set that needs comparing.
     chosen = described.where("doc_id is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id")).join(regions, "node", "left_semi")
     texts = docs.join(chosen.select("doc_id").distinct(), "doc_id", "left_semi").select("text")
     sets = texts.mapInArrow(_sets(length), "node long, shingles binary").dropDuplicates(["node"]).join(regions, "node")
-    links = stage(sets.groupBy("region").applyInArrow(_joiner(share), "src long, dst long"), "near-duplicates")
+    links = stage(_links(sets, regions, share, large), "near-duplicates")
     groups = connected(links).select(F.col("id").alias("node"), "label")
     least = described.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("least"))
     least = least.join(groups, "node", "left").withColumn("label", F.coalesce("label", "node"))

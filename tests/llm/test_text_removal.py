@@ -7,7 +7,7 @@ from collections import Counter
 import pytest
 
 from corpus_pipeline import keep_one_of_each
-from footfall.llm.jaccard_join import near_duplicate_groups
+from footfall.llm.jaccard_join import candidate_pairs, near_duplicate_groups
 from footfall.llm.substring_dedup import remove_repeated_passages
 from footfall.llm.suffix_merge import remove_all_repeats
 
@@ -71,21 +71,31 @@ def test_all_repeated_bytes_go(docs, texts):
     assert got == want
 
 
-def test_near_duplicates_equal_all_pairs(docs, texts):
+@pytest.mark.parametrize(("length", "share", "large"), [(3, 90, 10_000), (5, 80, 10_000), (1, 80, 6)])
+def test_near_duplicates_equal_all_pairs(docs, texts, length, share, large):
     sets = {}
     for i, text in texts.items():
         w = (text or "").replace("O", "o").replace("D", "d").split()
-        sets[i] = set(zip(w, w[1:], w[2:], strict=False)) if len(w) > 2 else {tuple(w)} if w else set()
+        sets[i] = set(zip(*(w[k:] for k in range(length)), strict=False)) if len(w) >= length else {tuple(w)} if w else set()
     group = {i: i for i in sets}
     for i in sets:
         for j in range(i):
-            if sets[i] and 100 * len(sets[i] & sets[j]) >= 90 * len(sets[i] | sets[j]):
+            if sets[i] and 100 * len(sets[i] & sets[j]) >= share * len(sets[i] | sets[j]):
                 old, new = max(group[i], group[j]), min(group[i], group[j])
                 group = {k: new if g == old else g for k, g in group.items()}
-    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs).collect()}
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in near_duplicate_groups(docs, length, share, large=large).collect()}
     assert got == {i: (len(sets[i]), group[i]) for i in sets}
 
 
+@pytest.mark.parametrize(("length", "share"), [(3, 90), (5, 80)])
+def test_unrelated_texts_are_not_compared(spark, length, share):
+    """Invented: texts of 12 to 60 random words, and one near copy."""
+    r = random.Random(6)
+    rows = [" ".join(str(r.randrange(10**6)) for _ in range(r.randrange(12, 60))) for _ in range(3000)]
+    rows.append(max(rows, key=len) + " more")
+    assert candidate_pairs(spark.createDataFrame([(t,) for t in rows], "text string"), length, share).count() == 1
+
+
 def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
     """Invented texts: 2 is 1 with 18 % more words, 3 is 1 with half as many more."""
     words = [f"w{i}" for i in range(300)]
