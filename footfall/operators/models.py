@@ -29,23 +29,33 @@ def _usable(hourly: DataFrame) -> DataFrame:
     return hourly.where(F.col("hourly_counts").isNotNull() & (F.col("hourly_counts") >= 0))
 
 
-def seasonal_forecast(hourly: DataFrame, horizon_hours: int = HOURS_PER_WEEK, weeks: int = 8) -> DataFrame:
-    """Forecast the hours after the data ends by each sensor's recent hour-of-week mean.
+def seasonal_forecast(hourly: DataFrame, horizon_hours: int = HOURS_PER_WEEK, half_life_weeks: float = 4) -> DataFrame:
+    """Forecast the hours after the data ends by each sensor's hour-of-week mean.
 
     ``hourly`` has one reading per (sensor_id, hour).  The forecast for an
-    hour is the sensor's mean count at that hour of the week over the last
-    ``weeks`` weeks of data; where that cell is empty, the sensor's mean over
-    those weeks.  ``n_obs`` is the number of readings behind each value.
+    hour is the sensor's mean count at that hour of the week over its whole
+    history; where that cell is empty, the sensor's mean over all hours.  A
+    reading's weight halves with every ``half_life_weeks`` of its age.  ``n_obs``
+    is the number of readings behind each value.
     """
     usable = _usable(hourly)
     end = hourly.select(F.max("hour")).scalar()
-    recent = usable.where(F.col("hour") > end - F.expr(f"INTERVAL {weeks * 7} DAYS")).withColumn(
-        "how", hour_of_week("hour")
+    half_lives = (F.unix_timestamp(end) - F.unix_timestamp("hour")) / (half_life_weeks * 7 * 86400)
+    # Beyond 900 half-lives all readings weigh the same, so that no weight becomes 0.
+    weighted = usable.withColumn("weight", F.pow(F.lit(2.0), -F.least(half_lives, F.lit(900.0))))
+    cells = (
+        weighted.groupBy("sensor_id", hour_of_week("hour").alias("how"))
+        .agg(
+            F.sum(F.col("weight") * F.col("hourly_counts")).alias("total"),
+            F.sum("weight").alias("weight"),
+            F.count(F.lit(1)).alias("cell_n"),
+        )
+        .withColumn("cell_avg", F.col("total") / F.col("weight"))
     )
-    cells = recent.groupBy("sensor_id", "how").agg(
-        F.avg("hourly_counts").alias("cell_avg"), F.count(F.lit(1)).alias("cell_n")
+    level = cells.groupBy("sensor_id").agg(
+        (F.sum("total") / F.sum("weight")).alias("level"), F.sum("cell_n").alias("level_n")
     )
-    level = recent.groupBy("sensor_id").agg(F.avg("hourly_counts").alias("level"), F.count(F.lit(1)).alias("level_n"))
+    cells = cells.select("sensor_id", "how", "cell_avg", "cell_n")
     ahead = level.select(
         "sensor_id",
         F.explode(F.sequence(F.lit(1), F.lit(horizon_hours))).alias("step"),

@@ -8,6 +8,14 @@ from footfall.jobs import models as jobs
 from footfall.operators import models
 
 
+def test_every_sensor_with_a_usable_reading_gets_a_forecast(spark):
+    """Invented readings: sensor 2 stopped ten years before sensor 1."""
+    rows = [(1, "2020-01-05 10:00:00", 10), (1, "2019-12-08 10:00:00", 40), (2, "2010-01-03 10:00:00", 7), (3, "2020-01-05 10:00:00", None)]
+    hourly = spark.createDataFrame(rows, "sensor_id int, hour string, hourly_counts int").withColumn("hour", F.to_timestamp("hour"))
+    got = {(r.sensor_id, r.n_obs, round(r.forecast, 6)) for r in models.seasonal_forecast(hourly).collect()}
+    assert got == {(1, 2, 20.0), (2, 1, 7.0)}
+
+
 def test_forecast_beats_the_sensor_mean_on_the_last_week(spark, sf01):
     import os
 
