@@ -8,6 +8,7 @@ their weights are averaged after each round.
 
 from __future__ import annotations
 
+import heapq
 import io
 from collections.abc import Callable, Iterator
 
@@ -27,8 +28,10 @@ END = np.uint64(0x656E64)
 KNOWN = 32 * CLASSES
 #: Words whose counts every task holds; rarer ones are looked up by a join.
 FREQUENT = 200_000
-#: Training texts that share an update, and windows that each gives to a round.
-TOGETHER, WINDOWS = 128, 2
+#: Training texts that share an update.
+TOGETHER = 128
+#: Up to this number of training words, every round goes through all texts; beyond it, each text belongs to one round.
+FEW = 1_000_000
 
 
 def token_lists(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -79,23 +82,45 @@ def _load(data: bytes) -> Weights:
         return dict(file)
 
 
-def _picker(counts: Counts, rounds: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """For each text and round, the network's numbers of two windows in a row from anywhere in the text."""
+def _numberer(counts: Counts, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The network's numbers of each whole text, dealt into parts."""
 
-    def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        random = np.random.default_rng(TaskContext.get().partitionId())
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        row = TaskContext.get().partitionId()
         for batch in batches:
-            found = []
-            for words in token_lists(batch.column(0)):
-                words = np.append(END, words)
-                for at in random.integers(0, max(1, len(words) - WINDOWS * WINDOW), rounds):
-                    found.append(words[at : at + WINDOWS * WINDOW + 1])
-            ids = counts.find(np.concatenate(found))[0].astype("<u2") if found else np.empty(0, "<u2")
-            ends = np.cumsum([len(x) for x in found], dtype=np.int64)
-            parts = [ids[a:b].tobytes() for a, b in zip([0, *ends[:-1]], ends, strict=False)]
-            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(parts)) % rounds, pa.int32()), pa.array(parts, pa.binary())], names=["round", "words"])
+            texts = [counts.find(np.append(END, words))[0].astype("<u2").tobytes() for words in token_lists(batch.column(0))]
+            yield pa.RecordBatch.from_arrays([pa.array((row + np.arange(len(texts))) % parts, pa.int32()), pa.array(texts, pa.binary())], names=["part", "words"])
+            row += len(texts)
+
+    return number
+
 
-    return pick
+def side_by_side(texts: list[np.ndarray], random: np.random.Generator) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """All windows of the texts, those of one text in order on one line.
+
+    Each step gives the lines that go on, which of them begin a text, and the
+    words given and wanted (-1 after a text's end), a line each.
+    """
+    windows = [-(-(len(x) - 1) // WINDOW) for x in texts]
+    waiting = [(0, k) for k in range(min(TOGETHER, len(texts)))]
+    lines: list[list[int]] = [[] for _ in waiting]
+    for i in sorted(range(len(texts)), key=lambda i: -windows[i]):
+        length, k = waiting[0]
+        lines[k].append(i)
+        heapq.heapreplace(waiting, (length + windows[i], k))
+    lengths = np.array([sum(windows[i] for i in line) for line in lines], np.int64)
+    both = np.full((2, len(lines), int(lengths.max(initial=0)) * WINDOW), -1, np.int16)
+    begins = np.zeros((len(lines), int(lengths.max(initial=0))), bool)
+    for k, line in enumerate(lines):
+        at = 0
+        for i in random.permutation(line):
+            begins[k, at] = True
+            both[:, k, at * WINDOW : at * WINDOW + len(texts[i]) - 1] = texts[i][:-1], texts[i][1:]
+            at += windows[i]
+    for at in range(begins.shape[1]):
+        on = np.flatnonzero(lengths > at)
+        given, wanted = both[:, on, at * WINDOW : (at + 1) * WINDOW].astype(np.int64)
+        yield on, begins[on, at], given, wanted
 
 
 def _trainer(weights: Weights, round_: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -104,19 +129,13 @@ def _trainer(weights: Weights, round_: int) -> Callable[[Iterator[pa.RecordBatch
         random, own = np.random.default_rng([round_, task]), {k: v.copy() for k, v in weights.items()}
         optimiser, seen = Adam(own, 0.014 / (1 + round_) ** 0.5), 0
         for batch in batches:
-            texts = [np.frombuffer(x, "<u2").astype(np.int64) for x in batch.column(0).to_pylist()]
-            for group in np.array_split(random.permutation(len(texts)), -(-len(texts) // TOGETHER) or 1):
-                lines = np.full((len(group), WINDOWS * WINDOW + 1), -1)
-                for k, i in enumerate(group):
-                    lines[k, : len(texts[i])] = texts[i]
-                state = np.zeros((len(group), HIDDEN), np.float32)
-                for at in range(0, WINDOWS * WINDOW, WINDOW):
-                    part = lines[:, at : at + WINDOW + 1].T
-                    real = part[1:] >= 0
-                    if real.any():
-                        gradient, state = learn_window(own, part[:-1].clip(0), part[1:].clip(0), real, state)
-                        optimiser.update(gradient)
-                        seen += int(real.sum())
+            states = np.zeros((TOGETHER, HIDDEN), np.float32)
+            for on, begins, given, wanted in side_by_side([np.frombuffer(x, "<u2") for x in batch.column(0).to_pylist()], random):
+                states[on[begins]] = 0
+                real = wanted.T >= 0
+                gradient, states[on] = learn_window(own, given.T.clip(0), wanted.T.clip(0), real, states[on])
+                optimiser.update(gradient)
+                seen += int(real.sum())
         if seen:
             yield pa.RecordBatch.from_arrays([pa.array([task % 16], pa.int32()), pa.array([float(seen)]), pa.array([_dump(own)], pa.binary())], names=["part", "n", "weights"])
 
@@ -184,8 +203,9 @@ def score_documents(docs: DataFrame, held_out: Column, rounds: int = 3, id_col:
     (by smoothed counts alone) and score.  A null text is only its end.  A null
     ``held_out`` counts as held out.  Null and repeated ids are scored row by
     row, and other columns are ignored.  Without any training text all tokens
-    are unknown.  In each round every training text gives two windows from a
-    random place in it; the counts cover all words.
+    are unknown.  The network learns from every word of the training texts, each
+    text from its start to its end: a small corpus in every round, a larger one
+    once, with a share of the texts in each round.
     """
     docs = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out")
@@ -210,9 +230,11 @@ def score_documents(docs: DataFrame, held_out: Column, rounds: int = 3, id_col:
     others, kinds = total - shares[1:].sum(), distinct - int((known.ids > 0).sum())
     shares[0] = others
     weights = new_weights(shares)
-    windows = stage(training.mapInArrow(_picker(known, rounds), "round int, words binary"), "training-windows")
+    parts = 1 if total <= FEW else rounds
+    numbered = stage(training.mapInArrow(_numberer(known, parts), "part int, words binary"), "numbered-texts")
     for round_ in range(rounds if total else 0):
-        trained = windows.where(F.col("round") == round_).select("words").mapInArrow(_trainer(weights, round_), "part int, n double, weights binary")
+        learned = numbered.where(F.col("part") == round_ % parts).select("words")
+        trained = learned.mapInArrow(_trainer(weights, round_), "part int, n double, weights binary")
         # At most 16 rows of weights.
         found = trained.groupBy("part").applyInArrow(_average, "part int, n double, weights binary").collect()
         weights = average([(r["n"], bytes(r["weights"])) for r in found])[1]

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from footfall.llm.chat_format import format_conversations
-from footfall.llm.language_model import score_documents
+from footfall.llm.language_model import score_documents, side_by_side
 from footfall.llm.packing import pack_documents
 from footfall.llm.quality_votes import judge_documents
 from footfall.llm.recurrent_net import CLASSES, HIDDEN, learn_window, new_weights, predict, step
@@ -94,6 +94,22 @@ def test_network_beats_word_counts_on_held_out_texts(spark):
     assert none.count() == 0
 
 
+def test_training_goes_through_whole_texts_in_order():
+    """Invented texts of 2 to 900 numbers."""
+    random = np.random.default_rng(1)
+    texts = [np.append(i, random.integers(0, 1000, random.integers(1, 900))) for i in range(300)]
+    seen, lines = [], {}
+    for on, begins, given, wanted in side_by_side(texts, random):
+        for k, new, before, after in zip(on, begins, given, wanted, strict=True):
+            real = after >= 0
+            if new:
+                lines[k] = [before[0]]
+                seen.append(lines[k])
+            assert lines[k][-1] == before[0]
+            lines[k].extend(after[real])
+    assert sorted(map(tuple, seen)) == sorted(tuple(x) for x in texts)
+
+
 def test_rules_agree_with_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
     judged = judge_documents(spark.read.parquet(f"{folder}/documents.parquet")).where("not base_failed")
