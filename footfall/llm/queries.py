@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.llm.chat_format import format_conversations
+from footfall.llm.hard_negatives import mine_hard_negatives
 from footfall.llm.jaccard_join import near_duplicate_groups
+from footfall.llm.language_id import identify_languages
 from footfall.llm.language_model import score_documents
 from footfall.llm.packing import pack_documents
 from footfall.llm.quality_votes import judge_documents
@@ -16,6 +18,7 @@ from footfall.llm.suffix_merge import remove_all_repeats
 from footfall.llm.token_files import read_token_files, write_token_files
 from footfall.llm.tokens import tokenizer_path
 from footfall.llm.top_k_search import top_k
+from footfall.llm.whitening import whiten
 from footfall.llm.word_bpe import encode_and_decode
 
 
@@ -74,3 +77,20 @@ def language_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score all documents with a recurrent network; a seventh of them, by a checksum of the id, is held out."""
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
     return score_documents(table(spark, sf_dir, "documents"), held_out)
+
+
+def hard_negatives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Hard negatives for every hundredth vector; a seventh of the labels are wrong on purpose."""
+    wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return mine_hard_negatives(table(spark, sf_dir, "embeddings").withColumn("label", wrong), F.col("vec_id") % 100 == 0)
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tell the language of all documents; a quarter of them, by a checksum of the id, is held out."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2
+    return identify_languages(table(spark, sf_dir, "documents"), held_out)
+
+
+def whitened_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All vectors on the eight leading components of their covariance."""
+    return whiten(table(spark, sf_dir, "embeddings")).withColumn("deviation", F.col("deviation").try_cast("long"))
