@@ -78,6 +78,10 @@ def test_word_bpe_equals_the_library(docs):
         ids = library.encode(text, add_special_tokens=False).ids
         assert own.encode(text) == ids
         assert own.decode(ids) == library.decode(ids, skip_special_tokens=False)
+    for word in ["".join(r.choices("abcheistTE!,.'<é9", k=r.choice([3, 7, 400]))) for _ in range(3000)] + ["".join(r.choices("abctheiou", k=300_000))]:
+        own.learn([word])
+        ids = library.encode(word, add_special_tokens=False).ids
+        assert own.known[word] == (len(ids), " ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
     assert encode_and_decode(docs, path).count() == docs.count()
 
 
