@@ -9,7 +9,8 @@ from footfall import schemas
 from footfall.jobs import common
 from footfall.jobs.summaries import DECLINE_DURING_PERIODS_SQL
 from footfall.operators import downloads, summaries
-from footfall.plans import export, refresh
+from footfall.plans import changes, export, refresh
+from footfall.plans.published import Published
 from footfall.plans.staging import Staging
 from footfall.session import run_folder
 from footfall.sources import feed, tables
@@ -63,6 +64,12 @@ def refresh_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_from_downloads(spark, tables.feed_downloads(spark, folder))
 
 
+def refresh_from_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Carry every month's downloads into the eight tables; what each month did to each of them."""
+    published = Published(spark, run_folder(spark, "refresh-from-changes"))
+    return changes.carry_downloads(published, tables.feed_downloads(spark, folder))
+
+
 def feed_change_log(spark: SparkSession, folder: str) -> DataFrame:
     """Readings added, removed or changed between consecutive downloads of a town."""
     return downloads.change_log(tables.feed_downloads(spark, folder))
