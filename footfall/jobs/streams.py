@@ -9,10 +9,12 @@ production the same functions read a landing folder that files arrive in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import types as T
 
 from footfall import schemas
 from footfall.jobs.common import DUCK_DISTINCT_FACT
+from footfall.operators import prepare
+from footfall.plans import changes
+from footfall.plans.published import Published
 from footfall.plans.refresh import FACT_COLUMNS, FACT_TABLE
 from footfall.session import run_folder
 from footfall.sources import tables
@@ -61,18 +63,14 @@ def stream_latest_reading(spark: SparkSession, folder: str) -> DataFrame:
     return S.latest_per_sensor(_ingested(spark, _glob(folder, "hourly_counts"), "stream-latest", S.latest_per_sensor))
 
 
-RECORD_LOG_SCHEMA = T.StructType(
-    schemas.FEED_COUNTS.fields + [T.StructField("fetch_id", T.LongType()), T.StructField("fetched_at", T.TimestampNTZType())]
-)
-
-
 def stream_merge_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply arriving counts pages to the staged fact; the result reflects every page seen."""
+    """Apply arriving counts pages to the published fact; the result reflects every page seen."""
     run = run_folder(spark, "stream-pages")
-    records, pages, checkpoint = f"{run}/records", f"{run}/pages", f"{run}/_checkpoint"
-    _twice(lambda: S.log_pages(S.read_pages(spark, _glob(folder, "feed_pages")), records, pages, checkpoint))
-    base = tables.hourly_counts(spark, folder)
-    return S.merged_fact(base, spark.read.schema(RECORD_LOG_SCHEMA).parquet(records), spark.read.schema(S.PAGES).parquet(pages))
+    published = Published(spark, f"{run}/tables")
+    base = changes.by_month(prepare.enrich_counts(prepare.distinct_readings(tables.hourly_counts(spark, folder).select(*schemas.HOURLY_COUNTS.names))))
+    published.publish(published.current(), {FACT_TABLE: published.write(base, FACT_TABLE, "month_key")})
+    _twice(lambda: S.merge_arriving_pages(S.read_pages(spark, _glob(folder, "feed_pages")), published, f"{run}/_checkpoint"))
+    return published.current().table(FACT_TABLE).select(*FACT_COLUMNS)
 
 
 STREAM_INGEST_COUNTS_SQL = "WITH " + DUCK_DISTINCT_FACT + """

@@ -6,6 +6,9 @@ from pyspark.sql import functions as F
 
 from footfall.jobs import feeds, quality, series, streams
 from footfall.operators import prepare
+from footfall.plans import changes
+from footfall.plans.published import Published
+from footfall.plans.refresh import FACT_TABLE
 from footfall.sources import tables
 from footfall.streaming import counts as S
 
@@ -51,3 +54,23 @@ def test_files_in_reverse_order_lose_no_reading(spark, sf001, tmp_path):
     assert _rows(totals) == _rows(series.daily_counts_per_sensor(spark, sf001), totals.columns)
     late = streams._ingested(spark, source, "test", S.late_rows, files_per_batch=1)
     assert _rows(late) == _rows(S.late_rows(fact), late.columns)
+
+
+def test_pages_arriving_one_by_one_and_again(spark, sf001, tmp_path):
+    """Every page in a batch of its own; then all of them once more, oldest last."""
+    pages = tables.feed_pages(spark, sf001)
+    published = Published(spark, str(tmp_path / "tables"))
+    base = changes.by_month(prepare.enrich_counts(quality.dedupe_hourly_counts(spark, sf001)))
+    published.publish(published.current(), {FACT_TABLE: published.write(base, FACT_TABLE, "month_key")})
+    first = published.current()
+    ids = sorted(r.fetch_id for r in pages.where("feed = 'counts'").select("fetch_id").collect())
+    for i in ids:
+        changes.merge_pages(published, pages.where(F.col("fetch_id") == i))
+    after = published.current()
+    for i in ids[::-1]:
+        changes.merge_pages(published, pages.where(F.col("fetch_id") == i))
+    assert published.current().number == after.number
+    want = feeds.merge_count_delta(spark, sf001)
+    assert _rows(after.table(FACT_TABLE), want.columns) == _rows(want)
+    old, new = (v.tables[FACT_TABLE]["parts"] for v in (first, after))
+    assert any(old[m] == new[m] for m in old) and any(old[m] != new[m] for m in old)
