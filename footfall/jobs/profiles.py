@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from footfall.operators import profile
+from footfall.operators import profile, profile_months
 from footfall.operators.profile import CATEGORY_COLUMNS, NUMERIC_COLUMNS, TEXT_COLUMNS
 from footfall.plans.staging import Staging
+from footfall.session import run_folder
 from footfall.sources import tables
 
 COUNT_COLUMNS = (
@@ -208,6 +209,14 @@ PROFILE_MISSING_DISTANCE_SQL = " UNION ALL ".join(
 )
 
 
+def profile_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of each month's newly published rows beside that of everything published so far."""
+    counts = _counts(spark, folder)
+    staging = Staging(spark, run_folder(spark, "profile-by-month"))
+    month = F.date_format("published_at", "yyyyMM")
+    return profile_months.running_profile(profile_months.add_months(staging, "month_profiles", counts, month, NUMERIC_COLUMNS))
+
+
 def profile_sensor_locations(spark: SparkSession, folder: str, staging: Staging | None = None) -> DataFrame:
     """Statistics of every column of the raw sensor table; NaN counts as missing.
 

@@ -73,8 +73,8 @@ def seasonal_forecast(hourly: DataFrame, horizon_hours: int = HOURS_PER_WEEK, ha
 def weekly_profiles(hourly: DataFrame) -> DataFrame:
     """Per sensor: mean count for each of the 168 hours of the week, scaled to sum 1.
 
-    Hours of the week without readings count as 0; sensors whose profile
-    sums to 0 are left out.
+    Hours of the week without readings count as 0; a sensor that never counted
+    anyone keeps a profile of zeros.
     """
     usable = _usable(hourly).withColumn("how", hour_of_week("hour"))
     cells = usable.groupBy("sensor_id", "how").agg(F.avg("hourly_counts").alias("m"))
@@ -85,9 +85,7 @@ def weekly_profiles(hourly: DataFrame) -> DataFrame:
     per_sensor = full.groupBy("sensor_id").agg(
         F.sort_array(F.collect_list(F.struct("how", "m"))).alias("p"), F.sum("m").alias("total")
     )
-    return per_sensor.where(F.col("total") > 0).select(
-        "sensor_id", F.transform(F.col("p.m"), lambda x: x / F.col("total")).alias("profile")
-    )
+    return per_sensor.select("sensor_id", F.transform(F.col("p.m"), lambda x: F.coalesce(F.try_divide(x, F.col("total")), F.lit(0.0))).alias("profile"))
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:

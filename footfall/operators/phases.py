@@ -9,6 +9,7 @@ from footfall.functions import periods as P
 from footfall.functions import text
 from footfall.functions.arith import percent_of, ratio
 from footfall.operators.prepare import registered_ids
+from footfall.operators.ranking import dense_rank
 
 
 def valid_periods(periods: DataFrame) -> DataFrame:
@@ -115,18 +116,11 @@ def effect_by_hour(readings: DataFrame, sensors: DataFrame, periods: P.Periods =
 
 
 def rank_shift(decline: DataFrame) -> DataFrame:
-    """Dense ranks of the before and during means over all sensors, and their change.
-
-    The ranking is global by definition; it runs over one row per sensor.
-    """
-    before = Window.orderBy(F.col("precovid_avg_hourly_counts").desc_nulls_last())
-    during = Window.orderBy(F.col("lockdown_avg_hourly_counts").desc_nulls_last())
-    ranked = decline.select(
-        "sensor_id",
-        F.dense_rank().over(before).cast("int").alias("before_rank"),
-        F.dense_rank().over(during).cast("int").alias("during_rank"),
-    )
-    return ranked.withColumn("shift", (F.col("before_rank") - F.col("during_rank")).cast("int"))
+    """Dense ranks of the before and during means over all sensors, and their change."""
+    ranked = decline.select("sensor_id", "precovid_avg_hourly_counts", "lockdown_avg_hourly_counts")
+    for measure, name in (("precovid_avg_hourly_counts", "before_rank"), ("lockdown_avg_hourly_counts", "during_rank")):
+        ranked = dense_rank(ranked, [], measure).withColumnRenamed("rank", name)
+    return ranked.select("sensor_id", "before_rank", "during_rank", (F.col("before_rank") - F.col("during_rank")).cast("int").alias("shift"))
 
 
 def weekday_weekend(readings: DataFrame, sensors: DataFrame) -> DataFrame:

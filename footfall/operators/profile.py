@@ -13,9 +13,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from footfall.session import checkpoint_dir
+
 # Profiled columns of the raw hourly counts, in table order.
 NUMERIC_COLUMNS = ("year", "mdate", "time", "sensor_id", "hourly_counts")
 TEXT_COLUMNS = ("date_time", "month", "day", "sensor_name")
@@ -33,17 +35,30 @@ def value_counts(df: DataFrame, cols: Sequence[str], value_type: str = "string")
     return long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("count"))
 
 
+def fingerprint(cols: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes of a row; equal rows have equal ones, and other rows hardly ever."""
+    missing = F.array(*[F.col(c).isNull() for c in cols])
+    return [F.xxhash64(missing, *cols), F.xxhash64(F.lit(1), *reversed(cols), missing)]
+
+
 def overview(df: DataFrame, table_name: str, unique_key: Sequence[str] | None = None) -> DataFrame:
     """Rows, columns, missing cells and duplicate rows of one table.
 
     Duplicates are rows equal in every column (nulls equal to nulls).  When
     the table promises that rows equal in ``unique_key`` are copies, the
-    distinct count runs over that key alone, which shuffles far less.
+    distinct count runs over that key alone, which shuffles far less.  Otherwise
+    rows are grouped by a fingerprint, and compared in full where one occurs twice.
     """
     cols = df.columns
     nulls = sum((F.col(c).isNull().cast("long") for c in cols), F.lit(0).cast("long"))
-    keys = list(unique_key) if unique_key else cols
-    per_row = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.sum(nulls).alias("m"))
+    if unique_key:
+        per_row = df.groupBy(*unique_key).agg(F.count(F.lit(1)).alias("n"), F.sum(nulls).alias("m"))
+    else:
+        prints = [h.alias(f"print_{i}") for i, h in enumerate(fingerprint(cols))]
+        met = df.select(*prints, nulls.alias("m")).groupBy("print_0", "print_1").agg(F.count(F.lit(1)).alias("n"), F.sum("m").alias("m"))
+        again = df.select(*prints, *cols).join(met.where("n > 1").select("print_0", "print_1"), ["print_0", "print_1"], "left_semi")
+        full = again.groupBy(*cols).agg(F.count(F.lit(1)).alias("n"), F.sum(nulls).alias("m")).select("n", "m")
+        per_row = met.where("n = 1").select("n", "m").unionByName(full)
     return per_row.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("n_rows"),
         F.count(F.lit(1)).alias("n_distinct"),
@@ -64,8 +79,6 @@ def overview_with_missing(df: DataFrame, table_name: str, unique_key: Sequence[s
     distinct rows, so the table is scanned once for both profiles.  The
     one-row result is checkpointed, so the two outputs do not re-run it.
     """
-    from footfall.session import checkpoint_dir
-
     cols = df.columns
     nulls = [F.col(c).isNull().cast("long") for c in cols]
     keys = list(unique_key) if unique_key else cols
@@ -100,8 +113,13 @@ def overview_with_missing(df: DataFrame, table_name: str, unique_key: Sequence[s
     return over, wide.select(F.inline(rows))
 
 
-def numeric_summary(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, value_type: str = "bigint") -> DataFrame:
-    """Distinct, missing, min, max, mean, negatives and zeros per numeric column."""
+def numeric_summary(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, value_type: str = "bigint", approx: bool = False) -> DataFrame:
+    """Distinct, missing, min, max, mean, negatives and zeros per numeric column.
+
+    With ``approx`` the distinct values are estimated within about 2 %, and no value is shuffled.
+    """
+    if approx:
+        return _approx_summary(df, cols, value_type)
     vc = value_counts(df, cols, value_type)
     v, n = F.col("value"), F.col("count")
     present = F.sum(F.when(v.isNotNull(), n))
@@ -122,6 +140,25 @@ def numeric_summary(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, value_
     )
 
 
+def _approx_summary(df: DataFrame, cols: Sequence[str], value_type: str) -> DataFrame:
+    rows = []
+    for c in cols:
+        v = F.col(c).cast(value_type)
+        rows.append(
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.approx_count_distinct(v, 0.01).alias("n_distinct"),
+                F.count_if(v.isNull()).alias("n_missing"),
+                F.min(v).alias("min"),
+                F.max(v).alias("max"),
+                F.avg(v).alias("mean"),
+                F.count_if(v < 0).alias("n_negative"),
+                F.count_if(v == 0).alias("n_zero"),
+            )
+        )
+    return df.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
+
+
 def _exact_bin(v, lo, hi, bins: int, value_type: str = "bigint"):
     width = hi - lo
     scaled = (v - lo) * F.lit(bins)
@@ -173,18 +210,42 @@ def histogram(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, bins: int =
     )
 
 
+#: Values that each task's sketch of frequent ones tracks.
+TRACKED = 10_000
+#: A value that the sketch leaves out occurs at most in this share of the rows: twice its error, which is 3.5 over its size.
+LEFT_OUT = 2 * 3.5 * 0.75 / TRACKED
+
+
 def common_values(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS, k: int = 10, value_type: str = "bigint") -> DataFrame:
-    """The ``k`` most frequent non-null values per column (ties: smaller value first)."""
-    vc = value_counts(df, cols, value_type)
-    totals = vc.groupBy("column_name").agg(F.sum("count").alias("n_rows"))
-    w = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
-    top = vc.where(F.col("value").isNotNull()).withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
-    return top.join(totals, "column_name").select(
+    """The ``k`` most frequent non-null values per column (ties: smaller value first).
+
+    Sketches name the candidates and how often any other value can occur.
+    Only the candidates are counted, unless the k-th of them is not beyond
+    that bound; then all values of the column are.
+    """
+    cast = df.select(*[F.col(c).cast(value_type).alias(c) for c in cols])
+    known = cast.agg(F.count("*").alias("n"), *[F.call_function("approx_top_k", F.col(c), F.lit(TRACKED), F.lit(TRACKED)).alias(f"top_{i}") for i, c in enumerate(cols)])
+    checkpoint_dir(df.sparkSession)
+    known = known.checkpoint()
+    # At most TRACKED values a column.
+    named = known.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"top_{i}.item").alias("items")) for i, c in enumerate(cols)])))
+    candidates = named.select("column_name", F.explode("items").alias("value")).where("value is not null")
+    long = cast.unpivot([], list(cols), "column_name", "value")
+    counted = long.join(candidates, ["column_name", "value"], "left_semi").groupBy("column_name", "value").agg(F.count("*").alias("count")).checkpoint()
+    n_rows = known.first()["n"]
+    order = Window.partitionBy("column_name").orderBy(F.col("count").desc(), F.col("value").asc())
+    last = counted.withColumn("rank", F.row_number().over(order)).where((F.col("rank") == k) & (F.col("count") > n_rows * LEFT_OUT))
+    sure = [r["column_name"] for r in last.select("column_name").collect()]
+    rest = [c for c in cols if c not in sure]
+    found = counted.where(F.col("column_name").isin(sure))
+    if rest:
+        found = found.unionByName(value_counts(df, rest, value_type).where(F.col("value").isNotNull()))
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
         "column_name",
         F.col("rank").cast("int").alias("rank"),
         "value",
         "count",
-        (F.lit(100) * F.col("count") / F.col("n_rows")).alias("pct"),
+        (F.lit(100) * F.col("count") / n_rows).alias("pct"),
     )
 
 
@@ -261,41 +322,43 @@ def interaction(df: DataFrame, x: str = "time", y: str = "hourly_counts", bins:
     return pairs.groupBy(xb.alias("x_bin"), yb.alias("y_bin")).agg(F.sum("n").cast("long").alias("count"))
 
 
+def co_moments(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
+    """Per column pair, over rows where both are set: their number, both means, and the sums of squared and joint deviations."""
+    pairs = []
+    for i, a in enumerate(cols):
+        for b in cols[i + 1 :]:
+            both = F.col(a).isNotNull() & F.col(b).isNotNull()
+            x, y = (F.when(both, F.col(c).cast("double")) for c in (a, b))
+            n = F.count_if(both)
+            moments = [F.avg(x).alias("mean_a"), F.avg(y).alias("mean_b"), (F.var_pop(x) * n).alias("square_a"), (F.var_pop(y) * n).alias("square_b")]
+            pairs.append(F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), n.alias("n_pairs"), *moments, (F.covar_pop(x, y) * n).alias("joint")))
+    return df.agg(F.array(*pairs).alias("pairs")).select(F.inline("pairs"))
+
+
+def merge_co_moments(parts: DataFrame) -> DataFrame:
+    """Co-moments of a whole table from those of its parts."""
+    pair = ["column_a", "column_b"]
+    n = F.col("n_pairs")
+    whole = parts.groupBy(*pair).agg(*[F.try_divide(F.sum(n * F.col(m)), F.sum(n)).alias(f"whole_{m}") for m in ("mean_a", "mean_b")])
+    away_a, away_b = (F.col(m) - F.col(f"whole_{m}") for m in ("mean_a", "mean_b"))
+    sums = [F.sum(F.col(s) + n * x).alias(s) for s, x in (("square_a", away_a * away_a), ("square_b", away_b * away_b), ("joint", away_a * away_b))]
+    means = [F.first(f"whole_{m}").alias(m) for m in ("mean_a", "mean_b")]
+    return parts.join(whole, pair).groupBy(*pair).agg(F.sum(n).alias("n_pairs"), *means, *sums)
+
+
 def correlation(df: DataFrame, cols: Sequence[str] = NUMERIC_COLUMNS) -> DataFrame:
     """Pearson correlation for every column pair over rows where both are set.
 
     One pass computes all pairs.  The coefficient is null for fewer than
     two rows or when either column is constant over them.
     """
-    aggs, pairs = [], []
-    for i, a in enumerate(cols):
-        for b in cols[i + 1 :]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            xa = F.when(both, F.col(a).cast("double"))
-            xb = F.when(both, F.col(b).cast("double"))
-            tag = f"{a}__{b}"
-            aggs += [
-                F.count_if(both).alias(f"n_{tag}"),
-                F.corr(xa, xb).alias(f"r_{tag}"),
-                F.var_pop(xa).alias(f"va_{tag}"),
-                F.var_pop(xb).alias(f"vb_{tag}"),
-            ]
-            pairs.append((a, b, tag))
-    wide = df.agg(*aggs)
-    rows = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("column_a"),
-                F.lit(b).alias("column_b"),
-                F.col(f"n_{t}").alias("n_pairs"),
-                F.when(
-                    (F.col(f"n_{t}") >= 2) & (F.col(f"va_{t}") > 0) & (F.col(f"vb_{t}") > 0), F.col(f"r_{t}")
-                ).alias("correlation"),
-            )
-            for a, b, t in pairs
-        ]
-    )
-    return wide.select(F.inline(rows))
+    return correlation_of(co_moments(df, cols))
+
+
+def correlation_of(moments: DataFrame) -> DataFrame:
+    """Correlations from co-moments."""
+    spread = F.sqrt("square_a") * F.sqrt("square_b")
+    return moments.select("column_a", "column_b", "n_pairs", F.when(F.col("n_pairs") >= 2, F.try_divide("joint", spread)).alias("correlation"))
 
 
 def missing_counts(df: DataFrame, table_name: str) -> DataFrame:

@@ -131,7 +131,8 @@ def compare_tables(
     """Difference of two already averaged tables, joined on all shared columns.
 
     The join matches nulls to nulls on shared columns, so a sensor with a
-    missing attribute still pairs with itself.
+    missing attribute still pairs with itself.  Any two tables with the same
+    measure will do, whatever else they share.
     """
     a = first.withColumnRenamed(measure, first_name)
     b = second.withColumnRenamed(measure, second_name)
@@ -144,7 +145,7 @@ def compare_tables(
     if base is not None:
         base_col = F.col(first_name) if base == "first" else F.col(second_name)
         joined = joined.withColumn(pct_name, percent_of(F.col(diff_name), base_col))
-    return joined.orderBy(F.col(diff_name).desc_nulls_last(), "sensor_id")
+    return joined.orderBy(F.col(diff_name).desc_nulls_last(), *shared)
 
 
 def decline_during(fact: DataFrame, dim: DataFrame, periods: P.Periods = P.RESTRICTION_PERIODS) -> DataFrame:
