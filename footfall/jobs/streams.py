@@ -19,6 +19,7 @@ from footfall.plans.refresh import FACT_COLUMNS, FACT_TABLE
 from footfall.session import run_folder
 from footfall.sources import tables
 from footfall.streaming import counts as S
+from footfall.streaming import watch as W
 
 
 def _glob(folder: str, table: str) -> str:
@@ -73,6 +74,33 @@ def stream_merge_feed_pages(spark: SparkSession, folder: str) -> DataFrame:
     return published.current().table(FACT_TABLE).select(*FACT_COLUMNS)
 
 
+def stream_city_hourly_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Citywide totals per hour, each emitted once no late reading of it can arrive."""
+    run = run_folder(spark, "stream-hours")
+    _twice(lambda: W.write_once(W.complete_hours(S.read_counts(spark, _glob(folder, "hourly_counts"))), f"{run}/hours", f"{run}/_checkpoint"))
+    return spark.read.schema("hour timestamp_ntz, total_count bigint, readings bigint").parquet(f"{run}/hours")
+
+
+def stream_silence_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """Silences of more than a day of every sensor, open ones too."""
+    run = run_folder(spark, "stream-silences")
+    published = Published(spark, f"{run}/tables")
+    _twice(lambda: W.watch_silences(S.read_counts(spark, _glob(folder, "hourly_counts")), published, f"{run}/_checkpoint"))
+    return W.silences(published)
+
+
+STREAM_CITY_HOURLY_TOTALS_SQL = "WITH " + DUCK_DISTINCT_FACT + """,
+r AS (SELECT * FROM dfact WHERE hour IS NOT NULL AND sensor_id IS NOT NULL
+      AND published_at BETWEEN hour AND hour + INTERVAL 2160 HOUR)
+SELECT hour, sum(hourly_counts)::BIGINT AS total_count, count(*) AS readings FROM r
+GROUP BY hour HAVING hour + INTERVAL 1 HOUR <= (SELECT max(hour) FROM r) - INTERVAL 90 DAY"""
+
+STREAM_SILENCE_ALERTS_SQL = """
+WITH s AS (SELECT sensor_id, published_at AS silent_since,
+                  lead(published_at) OVER (PARTITION BY sensor_id ORDER BY published_at) AS ended_at
+           FROM hourly_counts WHERE sensor_id IS NOT NULL)
+SELECT * FROM s WHERE coalesce(ended_at, (SELECT max(published_at) FROM hourly_counts)) > silent_since + INTERVAL 24 HOUR"""
+
 STREAM_INGEST_COUNTS_SQL = "WITH " + DUCK_DISTINCT_FACT + """
 SELECT id, date_time, year, month, mdate, day, time, sensor_id, sensor_name, hourly_counts, published_at,
        date_key, day_type FROM dfact"""

@@ -11,6 +11,8 @@ from footfall.plans.published import Published
 from footfall.plans.refresh import FACT_TABLE
 from footfall.sources import tables
 from footfall.streaming import counts as S
+from footfall.streaming import watch as W
+from tests.oracle import assert_same
 
 
 def _rows(df, cols=None):
@@ -56,6 +58,26 @@ def test_files_in_reverse_order_lose_no_reading(spark, sf001, tmp_path):
     assert _rows(late) == _rows(S.late_rows(fact), late.columns)
 
 
+def test_complete_hours_and_silences_from_six_files(spark, sf001, tmp_path):
+    """Files in order of publication, one per batch, with a new query for the second half."""
+    raw = tables.hourly_counts(spark, sf001)
+    bounds = [r.published_at for r in raw.select("published_at").orderBy("published_at").collect()]
+    bounds = [bounds[len(bounds) * k // 6] for k in range(6)] + [None]
+    published, source = Published(spark, str(tmp_path / "silences")), str(tmp_path / "landing" / "*")
+    open_counts = []
+    for k, (low, high) in enumerate(zip(bounds, bounds[1:])):
+        part = raw.where(F.col("published_at") >= low) if high is None else raw.where((F.col("published_at") >= low) & (F.col("published_at") < high))
+        part.coalesce(1).write.parquet(str(tmp_path / "landing" / f"part{k}"))
+        if k in (2, 5):
+            stream = S.read_counts(spark, source, 1)
+            W.write_once(W.complete_hours(stream), str(tmp_path / "hours"), str(tmp_path / "c1")).awaitTermination()
+            W.watch_silences(stream, published, str(tmp_path / "c2")).awaitTermination()
+            open_counts.append(published.current().table(W.OPEN).count())
+    assert_same(spark.read.parquet(str(tmp_path / "hours")), streams.STREAM_CITY_HOURLY_TOTALS_SQL, sf001)
+    assert_same(W.silences(published).select("sensor_id", "silent_since", "ended_at"), streams.STREAM_SILENCE_ALERTS_SQL, sf001)
+    assert open_counts[0] > 0
+
+
 def test_pages_arriving_one_by_one_and_again(spark, sf001, tmp_path):
     """Every page in a batch of its own; then all of them once more, oldest last."""
     pages = tables.feed_pages(spark, sf001)
