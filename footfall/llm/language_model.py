@@ -43,10 +43,21 @@ def token_lists(texts: pa.Array) -> Iterator[np.ndarray]:
         yield from (words[x:y] for x, y in zip(bounds[:-1], bounds[1:], strict=True))
 
 
+def _hash(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each text as the hashes of its tokens."""
+    for batch in batches:
+        words = pa.array([x.tobytes() for x in token_lists(batch.column(2))], pa.binary())
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), words], names=["doc_id", "held_out", "words"])
+
+
+def hashes(texts: pa.Array) -> list[np.ndarray]:
+    return [np.frombuffer(x.as_buffer(), np.uint64) for x in texts]
+
+
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows:
-            words, counts = np.unique(np.concatenate(list(token_lists(batch.column(0)))), return_counts=True)
+            words, counts = np.unique(np.concatenate(hashes(batch.column(0))), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
@@ -88,7 +99,7 @@ def _numberer(counts: Counts, parts: int) -> Callable[[Iterator[pa.RecordBatch]]
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId()
         for batch in batches:
-            texts = [counts.find(np.append(END, words))[0].astype("<u2").tobytes() for words in token_lists(batch.column(0))]
+            texts = [counts.find(np.append(END, words))[0].astype("<u2").tobytes() for words in hashes(batch.column(0))]
             yield pa.RecordBatch.from_arrays([pa.array((row + np.arange(len(texts))) % parts, pa.int32()), pa.array(texts, pa.binary())], names=["part", "words"])
             row += len(texts)
 
@@ -167,7 +178,7 @@ def _scorer(weights: Weights, counts: Counts, start: int) -> Callable[[Iterator[
         names = [c.split()[0] for c in SCORED.split(", ")]
         for batch in batches:
             texts, sums, rare_rows, rare_words = [], [], [], []
-            for k, words in enumerate(token_lists(batch.column(1))):
+            for k, words in enumerate(hashes(batch.column(2))):
                 ids, found = counts.find(words)
                 here, other = np.log10(found + 1, where=found >= 0, out=np.zeros(len(found))), ids == 0
                 rare = words[found < 0]
@@ -182,7 +193,7 @@ def _scorer(weights: Weights, counts: Counts, start: int) -> Callable[[Iterator[
             types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
             columns = [pa.array(c, t) for c, t in zip(zip(*sums, strict=True), types, strict=True)]
             empty = [pa.nulls(len(texts), pa.int64())] * 2
-            yield pa.RecordBatch.from_arrays([rows, batch.column(0), batch.column(2), *columns, network, *empty], names=names)
+            yield pa.RecordBatch.from_arrays([rows, batch.column(0), batch.column(1), *columns, network, *empty], names=names)
             pairs = np.concatenate(rare_rows), np.concatenate(rare_words)
             order = np.lexsort(pairs)
             rows_, words = pairs[0][order], pairs[1][order].view(np.int64)
@@ -210,7 +221,8 @@ def score_documents(docs: DataFrame, held_out: Column, rounds: int = 3, id_col:
     docs = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out")
     )
-    training = docs.where(~F.col("held_out")).select("text")
+    hashed = stage(docs.select("doc_id", "held_out", "text").mapInArrow(_hash, "doc_id long, held_out boolean, words binary"), "hashed-texts")
+    training = hashed.where(~F.col("held_out")).select("words")
     counts = stage(training.mapInArrow(_count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     size = F.floor(8 * F.log2("n")).alias("size")
     # A few hundred rows: how many words there are of each order of frequency.
@@ -238,7 +250,7 @@ def score_documents(docs: DataFrame, held_out: Column, rounds: int = 3, id_col:
         # At most 16 rows of weights.
         found = trained.groupBy("part").applyInArrow(_average, "part int, n double, weights binary").collect()
         weights = average([(r["n"], bytes(r["weights"])) for r in found])[1]
-    scored = stage(docs.select("doc_id", "text", "held_out").mapInArrow(_scorer(weights, known, start), SCORED), "scored-texts")
+    scored = stage(hashed.mapInArrow(_scorer(weights, known, start), SCORED), "scored-texts")
     looked_up = scored.where("word is not null").select("row", "word", F.col("n").alias("times")).join(counts.where(size < least) if least < float("inf") else counts, "word")
     rare = looked_up.groupBy("row").agg(F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare"), F.sum("times").alias("n_rare"))
     texts = scored.where("word is null").join(rare, "row", "left")

@@ -111,7 +111,9 @@ def learn_window(w: Weights, given: np.ndarray, words: np.ndarray, real: np.ndar
     back = back.reshape(*given.shape, HIDDEN)
     keep, reset, new, candidate = (np.stack(x) for x in zip(*kept, strict=True))
     before = np.stack(before)
-    by_new, by_keep, by_reset = (1 - keep) * (1 - new * new), (before - new) * keep * (1 - keep), candidate * reset * (1 - reset)
+    rest = 1 - keep
+    by_new, by_keep, by_reset = rest * (1 - new * new), (before - new) * (keep * rest), candidate * reset * (1 - reset)
+    back_by_state = np.ascontiguousarray(w["state"].T)
     to_input = np.empty((*given.shape, 3 * HIDDEN), np.float32)
     to_state, carried = np.empty_like(to_input), np.zeros_like(state)
     for t in range(len(given) - 1, -1, -1):
@@ -122,7 +124,7 @@ def learn_window(w: Weights, given: np.ndarray, words: np.ndarray, real: np.ndar
         to_input[t, :, 2 * HIDDEN :] = to_new
         to_state[t] = to_input[t]
         to_state[t, :, 2 * HIDDEN :] *= reset[t]
-        carried = carried * keep[t] + to_state[t] @ w["state"].T
+        carried = carried * keep[t] + to_state[t] @ back_by_state
     gradient["state"] = before.reshape(-1, HIDDEN).T @ to_state.reshape(-1, 3 * HIDDEN)
     gradient["input"] = sum_by_word(given.ravel(), to_input.reshape(-1, 3 * HIDDEN), len(w["input"]))
     return {k: v / max(1, mask.sum()) for k, v in gradient.items()}, state
@@ -138,13 +140,23 @@ class Adam:
 
     def update(self, gradient: Weights) -> None:
         self.steps += 1
-        size = np.sqrt(sum(float((g * g).sum()) for g in gradient.values()))
+        size = max(1.0, np.sqrt(sum(float(np.vdot(g, g)) for g in gradient.values())))
+        # Both averages start at 0, which these make up for.
+        young, young_square = 1 - 0.9**self.steps, (1 - 0.99**self.steps) ** 0.5
         for k, g in gradient.items():
-            g = g / max(1.0, size)
-            self.mean[k] += 0.1 * (g - self.mean[k])
-            self.square[k] += 0.01 * (g * g - self.square[k])
-            mean, square = self.mean[k] / (1 - 0.9**self.steps), self.square[k] / (1 - 0.99**self.steps)
-            self.weights[k] -= self.rate * mean / (np.sqrt(square) + 1e-8)
+            g = g * np.float32(1 / size)
+            mean, square = self.mean[k], self.square[k]
+            mean *= np.float32(0.9)
+            mean += np.float32(0.1) * g
+            g *= g
+            g *= np.float32(0.01)
+            square *= np.float32(0.99)
+            square += g
+            np.sqrt(square, out=g)
+            g += np.float32(1e-8 * young_square)
+            np.divide(mean, g, out=g)
+            g *= np.float32(self.rate * young_square / young)
+            self.weights[k] -= g
 
 
 def score(w: Weights, texts: list[np.ndarray], start: int) -> np.ndarray:
