@@ -64,6 +64,17 @@ def refresh_from_feed(spark: SparkSession, folder: str) -> DataFrame:
     return refresh.refresh_from_downloads(spark, tables.feed_downloads(spark, folder))
 
 
+def publish_staged_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """Publish the eight tables; what a session that knows only their folder finds there."""
+    root = run_folder(spark, "published")
+    changes.publish_refresh(Published(spark, root), tables.hourly_counts(spark, folder), tables.sensor_locations(spark, folder))
+    other = spark.newSession()
+    changes.open_tables(other, root)
+    found = changes.describe_tables(other, changes.KEYS)
+    # One row per column, back in the caller's session.
+    return spark.createDataFrame(found.collect(), found.schema)
+
+
 def refresh_from_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Carry every month's downloads into the eight tables; what each month did to each of them."""
     published = Published(spark, run_folder(spark, "refresh-from-changes"))

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from footfall.functions import periods as P
-from footfall.jobs import common
+from footfall.jobs import analysis, common, series
 from footfall.jobs.common import DUCK_DIM, DUCK_DISTINCT_FACT, DUCK_PERIODS
-from footfall.operators import prepare, quality
+from footfall.operators import prepare, quality, revisions
 from footfall.plans.refresh import FACT_COLUMNS, FACT_TABLE
 from footfall.plans.staging import Staging
+from footfall.session import run_folder
 from footfall.sources import tables
 
+logger = logging.getLogger(__name__)
+
 # Raw columns needed by jobs that work per sensor and date.
 KEYED = ["date_time", "sensor_id"]
 
 
-def validate_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
+def validate_hourly_counts(spark: SparkSession, folder: str, staging: Staging | None = None) -> DataFrame:
     """Split readings into valid ones and a quarantine, recording every failed check.
 
     Valid readings, with their date key and day type, become the staged fact
@@ -27,7 +32,7 @@ def validate_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:
     """
     readings = prepare.distinct_readings(tables.hourly_counts(spark, folder))
     checked = quality.with_failed_checks(readings, tables.sensor_locations(spark, folder))
-    staging = Staging(spark)
+    staging = staging or Staging(spark)
     both = staging.write(checked, "hourly_counts_checked", "replace")
     valid = prepare.enrich_counts(both.where(F.size("failed") == 0)).select(*FACT_COLUMNS)
     staging.write(valid, FACT_TABLE, "replace", sort_within=["date_key"])
@@ -171,3 +176,58 @@ SELECT month_key, count(DISTINCT sensor_id) AS sensors,
        coalesce(sum(CASE WHEN lacks THEN hourly_counts END), 0)::BIGINT AS count_without,
        coalesce(sum(CASE WHEN lacks THEN hourly_counts END), 0) / nullif(sum(hourly_counts), 0) AS share_without
 FROM r GROUP BY month_key"""
+
+
+def monthly_total_revisions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's total in the monthly loads after its end, as far as it still moves."""
+    return revisions.monthly_revisions(common.distinct_fact(spark, folder, [*KEYED, "hourly_counts", "published_at"]))
+
+
+MONTHLY_TOTAL_REVISIONS_SQL = "WITH " + DUCK_DISTINCT_FACT + """,
+r AS (SELECT *, strftime(hour, '%Y%m') AS month_key FROM dfact WHERE hour IS NOT NULL AND sensor_id IS NOT NULL),
+loads AS (SELECT unnest(generate_series((SELECT date_trunc('month', min(hour)) FROM r), (SELECT max(published_at) FROM r) + INTERVAL 2 MONTH,
+                                        INTERVAL 1 MONTH)) + INTERVAL 14 DAY AS load),
+k AS (SELECT l.load, r.*, row_number() OVER (PARTITION BY l.load, sensor_id, hour ORDER BY published_at DESC, id DESC) AS place
+      FROM loads l JOIN r ON r.published_at < l.load AND l.load >= date_trunc('month', r.hour) + INTERVAL 1 MONTH),
+t AS (SELECT month_key, load, count(*) AS readings, sum(hourly_counts)::BIGINT AS total_count FROM k WHERE place = 1 GROUP BY ALL),
+c AS (SELECT *, lag(readings) OVER m AS r0, lag(total_count) OVER m AS t0 FROM t WINDOW m AS (PARTITION BY month_key ORDER BY load)),
+o AS (SELECT * FROM c WHERE r0 IS DISTINCT FROM readings OR t0 IS DISTINCT FROM total_count)
+SELECT month_key, strftime(load, '%Y%m%d') AS load_key, readings, total_count,
+       total_count / nullif(last_value(total_count) OVER (PARTITION BY month_key ORDER BY load
+                                                          ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING), 0) AS share_of_final
+FROM o"""
+
+
+def quality_report(spark: SparkSession, folder: str, staging: Staging | None = None) -> DataFrame:
+    """Number of findings per check and sensor; stages the findings of each check as ``findings_<check>``.
+
+    Valid readings become the staged fact and rejected ones go to the quarantine.  A
+    check that fails is logged and missing from the report, and the others go on.
+    """
+    staging = staging or Staging(spark, run_folder(spark, "quality-report"))
+
+    def rejected() -> DataFrame:
+        validate_hourly_counts(spark, folder, staging)
+        return staging.table("quarantine").select("id", "sensor_id", F.explode("failed").alias("reason"))
+
+    checks = {
+        "validate_hourly_counts": rejected,
+        "duplicate_readings": lambda: duplicate_readings(spark, folder),
+        "sensor_name_mismatches": lambda: sensor_name_mismatches(spark, folder),
+        "sensor_outages": lambda: series.sensor_outages(spark, folder),
+        "stuck_sensors": lambda: series.stuck_sensors(spark, folder),
+        "readings_before_installation": lambda: readings_before_installation(spark, folder),
+        "count_outliers_boxplot": lambda: analysis.count_outliers_boxplot(spark, folder),
+        "detect_count_anomalies": lambda: analysis.detect_count_anomalies(spark, folder),
+        "sensors_outside_area": lambda: sensors_outside_area(spark, folder),
+        "parse_location_point": lambda: parse_location_point(spark, folder).where("not matches"),
+    }
+    report = spark.createDataFrame([], "check_name string, sensor_id bigint, findings bigint")
+    for name, check in checks.items():
+        try:
+            findings = staging.write(check(), f"findings_{name}", "replace")
+        except Exception:
+            logger.exception("The check %s failed", name)
+            continue
+        report = report.unionByName(findings.groupBy("sensor_id").agg(F.count("*").alias("findings")).select(F.lit(name).alias("check_name"), "sensor_id", "findings"))
+    return report

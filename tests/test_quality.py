@@ -17,3 +17,13 @@ def test_valid_and_quarantined_readings_cover_every_id_once(spark, odd):
     assert valid.where(F.col("hourly_counts") < 0).count() == 0
     assert {"date_key", "day_type"} <= set(valid.columns)
     assert rejected.where(F.size("failed") == 0).count() == 0
+
+
+def test_report_adds_up_to_the_findings(spark, sf001):
+    from footfall.jobs import analysis, quality, series
+
+    got = {r.check_name: r.n for r in quality.quality_report(spark, sf001).groupBy("check_name").agg(F.sum("findings").alias("n")).collect()}
+    jobs = (quality.validate_hourly_counts, quality.duplicate_readings, series.stuck_sensors, analysis.detect_count_anomalies, quality.sensors_outside_area)
+    for job in jobs:
+        assert got.get(job.__name__, 0) == job(spark, sf001).count()
+    assert got["parse_location_point"] == quality.parse_location_point(spark, sf001).where("not matches").count()
