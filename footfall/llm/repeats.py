@@ -13,9 +13,12 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows without an id are told apart by their text, with keys below every id: from -2^63 on, 2^61 of them.
+NO_ID, KEYS = -(2**63), 2**61
+
 #: Keys with the document and the place in it where each occurs.
 Found = tuple[np.ndarray, np.ndarray, np.ndarray]
 
@@ -27,13 +30,27 @@ ANSWER = "batch long, docs binary, places binary"
 MARKS = "doc_id long, places binary"
 
 
-def _sender(find: Callable[[pa.RecordBatch], Found], buckets: int) -> Callable:
+def document_key(id_: Column, text: Column) -> Column:
+    """Id of a row, or a key of its text if it has none."""
+    return F.coalesce(id_.cast("long"), F.lit(NO_ID) + F.pmod(F.xxhash64(text), F.lit(KEYS)))
+
+
+def document_id(key: Column) -> Column:
+    """The id behind a key, or null."""
+    return F.when(key >= NO_ID + KEYS, key)
+
+
+def _sender(find: Callable[[pa.RecordBatch], Found], buckets: int, later_only: bool) -> Callable:
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task = TaskContext.get().partitionId()
         for number, batch in enumerate(batches):
             keys, docs, places = find(batch)
             order = np.lexsort((places, docs, keys))
             keys, docs, places = keys[order], docs[order], places[order]
+            if later_only and len(keys):
+                # Repeated rows are one document, whose places count once.
+                new = np.append(True, (keys[1:] != keys[:-1]) | (docs[1:] != docs[:-1]) | (places[1:] != places[:-1]))
+                keys, docs, places = keys[new], docs[new], places[new]
             again, sure = np.zeros(len(keys), bool), np.zeros(len(keys), bool)
             again[1:] = keys[1:] == keys[:-1]
             sure[1:] = again[1:] & again[:-1]
@@ -99,7 +116,7 @@ def repeated_places(docs: DataFrame, find: Callable[[pa.RecordBatch], Found], la
     first occurrence of a key, by document and place, does not count.
     """
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = docs.mapInArrow(_sender(find, buckets), SENT)
+    sent = docs.mapInArrow(_sender(find, buckets, later_only), SENT)
     return by_document(sent.groupBy("bucket").applyInArrow(_compare(later_only), ANSWER))
 
 

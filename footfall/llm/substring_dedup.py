@@ -17,14 +17,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.repeats import Found, repeated_places
+from footfall.llm.repeats import Found, document_id, document_key, repeated_places
 from footfall.llm.scratch import stage
 from footfall.llm.tokens import ranges
 from footfall.llm.words import slices, window_hashes, word_hashes
 
 PERIOD = 13
 COVER = np.isin(np.arange(PERIOD), (0, 1, 3, 9))
-NO_ID = -(2**63)
 
 RESULT = "doc_id long, n_words long, n_removed long, kept_sha256 string, kept_text string"
 
@@ -103,13 +102,13 @@ def remove_repeated_passages(docs: DataFrame, length: int = 20, id_col: str = "d
     document; passages are judged on the texts as given.  One row per input
     row: doc_id, n_words, n_removed, kept_sha256 and kept_text (the kept words
     with a space between).  A null text has no words.  Rows with the same id,
-    and all rows without one, count as copies of one document: they never make
-    each other's words repeated, and what is removed from one is removed from
-    all.  Other columns are ignored.  ``length`` must be at least 14.
+    and rows without one that have the same text, count as copies of one document:
+    they never make each other's words repeated, and what is removed from one is
+    removed from all.  Rows without an id come before all others.  Other columns are ignored.  ``length`` must be at least 14.
     """
-    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    docs = docs.select(document_key(F.col(id_col), F.col(text_col).cast("string")).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     anchors = stage(repeated_places(docs, _anchors(length - PERIOD + 1), later_only=False), "anchors")
     near = docs.join(anchors.hint("shuffle_hash"), "doc_id")
     later = stage(repeated_places(near, _extended(length), later_only=True), "repeated-passages")
     kept = docs.join(later.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_remover(length), RESULT)
-    return kept.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
+    return kept.withColumn("doc_id", document_id(F.col("doc_id")))

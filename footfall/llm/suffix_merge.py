@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from footfall.llm.repeats import ANSWER, Found, by_document, repeated_places
+from footfall.llm.repeats import ANSWER, Found, by_document, document_id, document_key, repeated_places
 from footfall.llm.scratch import stage
 from footfall.llm.tokens import as_binary
 from footfall.llm.words import mix, slices
@@ -35,7 +35,6 @@ from footfall.llm.words import mix, slices
 SYMBOL = 40
 ROUNDS = 5
 LENGTH = SYMBOL * ROUNDS
-NO_ID = -(2**63)
 ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93, 0xFF51AFD7ED558CCD)]
 
 STRETCHES = "bucket int, batch long, sure boolean, data binary, sizes binary, docs binary, places binary"
@@ -234,15 +233,15 @@ def remove_all_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     n_removed, n_spans (maximal removed runs), kept_sha256 (of the remaining
     bytes) and kept_text (these as text, without characters cut in half).  A
     null text is empty.  Repeated rows are documents of their own, so all of
-    their text is repeated; but rows with the same id, or without one, must
-    have equal texts, since what is removed from one is removed from all.
+    their text is repeated; but rows with the same id must have equal texts,
+    since what is removed from one is removed from all.
     Other columns are ignored.
     """
-    docs = docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(NO_ID)).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
+    docs = docs.select(document_key(F.col(id_col), F.col(text_col).cast("string")).alias("doc_id"), F.col(text_col).cast("string").alias("text"))
     shared = stage(repeated_places(docs, _keys, later_only=False), "shared-symbols")
     near = docs.join(shared.hint("shuffle_hash"), "doc_id")
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     merged = near.mapInArrow(_sender(buckets), STRETCHES).groupBy("bucket").applyInArrow(_merge, ANSWER)
     repeats = stage(by_document(merged), "repeated-bytes")
     kept = docs.join(repeats.hint("shuffle_hash"), "doc_id", "left").mapInArrow(_remove, RESULT)
-    return kept.withColumn("doc_id", F.when(F.col("doc_id") != NO_ID, F.col("doc_id")))
+    return kept.withColumn("doc_id", document_id(F.col("doc_id")))

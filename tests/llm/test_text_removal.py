@@ -108,3 +108,15 @@ def test_empty_table_and_rows_without_id(spark, job):
     assert job(spark.createDataFrame([], SCHEMA)).count() == 0
     odd = spark.createDataFrame([(None, "a b c", "x", None, 1), (None, None, "x", None, 1), (1, "a b c", "x", None, 1), (1, "a b c", "x", None, 1)], SCHEMA)
     assert job(odd).count() == 4
+
+
+def test_rows_repeated_or_without_id_keep_their_own_words(spark):
+    """Invented texts: one three times under one id, two different ones and a copied one without an id."""
+    one, two, three, four = (" ".join(f"{c}{i}" for i in range(60)) for c in "abcd")
+    rows = [(1, one), (1, one), (1, one), (None, two), (None, three), (None, four), (None, four), (9, four)]
+    table = spark.createDataFrame([(*r, "x", None, 1) for r in rows], SCHEMA).coalesce(1)
+    left = sorted((r.doc_id or 0, r.n_removed) for r in remove_repeated_passages(table).collect())
+    assert left == [(0, 0)] * 4 + [(1, 0)] * 3 + [(9, 60)]
+    sizes = {t: len(t) for t in (one, two, three, four)}
+    gone = sorted((r.doc_id or 0, r.n_removed) for r in remove_all_repeats(table).collect())
+    assert gone == sorted([(1, sizes[one])] * 3 + [(0, 0), (0, 0)] + [(0, sizes[four])] * 2 + [(9, sizes[four])])
