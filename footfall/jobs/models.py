@@ -14,8 +14,7 @@ COUNT_COLS = ["date_time", "sensor_id", "hourly_counts"]
 
 
 def _hourly(spark: SparkSession, folder: str) -> DataFrame:
-    readings = common.distinct_fact(spark, folder, COUNT_COLS)
-    return gaps.hourly_readings(readings, tables.sensor_locations(spark, folder))
+    return gaps.hourly_readings(tables.hourly_counts(spark, folder), tables.sensor_locations(spark, folder))
 
 
 def forecast_hourly_counts(spark: SparkSession, folder: str) -> DataFrame:

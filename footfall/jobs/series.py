@@ -135,7 +135,8 @@ FROM k"""
 
 
 def _hourly(spark, folder):
-    return gaps.hourly_readings(_readings(spark, folder), tables.sensor_locations(spark, folder))
+    # Copies of a reading don't change which one counts for its hour, so they need no removal.
+    return gaps.hourly_readings(tables.hourly_counts(spark, folder), tables.sensor_locations(spark, folder))
 
 
 def fill_missing_hours(spark: SparkSession, folder: str) -> DataFrame:
