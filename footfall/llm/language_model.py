@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from footfall.llm.recurrent_net import CLASSES, HIDDEN, WINDOW, Adam, Weights, learn_window, new_weights, score
 from footfall.llm.scratch import stage
+from footfall.llm.tokens import ranges
 from footfall.llm.words import slices, word_hashes
 
 #: Stands for the end of a text among the word hashes, and for the start before its first word.
@@ -30,8 +31,10 @@ KNOWN = 32 * CLASSES
 FREQUENT = 200_000
 #: Training texts that share an update.
 TOGETHER = 128
-#: Up to this number of training words, every round goes through all texts; beyond it, each text belongs to one round.
-FEW = 1_000_000
+#: Parts of the training texts; weights are averaged after each.
+PARTS = 3
+#: Tasks whose weights are averaged in one place.
+NEIGHBOURS = 256
 
 
 def token_lists(texts: pa.Array) -> Iterator[np.ndarray]:
@@ -82,14 +85,46 @@ def _load(data: bytes) -> Weights:
         return dict(file)
 
 
-def _numberer(counts: Counts, parts: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The network's numbers of each whole text, dealt into parts."""
+TEXTS = "row long, doc_id long, held_out boolean, n_tokens long, known long, held double, others double, n_others long"
+NUMBERED = TEXTS + ", part int, words binary, word long, n long"
+SCORED = TEXTS + ", network double"
+
+
+def _names(columns: str) -> list[str]:
+    return [c.split()[0] for c in columns.split(", ")]
+
+
+def _numberer(counts: Counts) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """One row for each text with the network's numbers of its words, and one for each of its words whose count isn't at hand."""
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId()
+        row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            texts = [counts.find(np.append(END, words))[0].astype("<u2").tobytes() for words in token_lists(batch.column(0))]
-            yield pa.RecordBatch.from_arrays([pa.array((row + np.arange(len(texts))) % parts, pa.int32()), pa.array(texts, pa.binary())], names=["part", "words"])
+            texts, sums, rare_rows, rare_words = [], [], [], []
+            for k, words in enumerate(token_lists(batch.column(1))):
+                ids, found = counts.find(np.append(END, words))
+                texts.append(ids.astype("<u2").tobytes())
+                ids, found = ids[1:], found[1:]
+                here, other = np.log10(found + 1, where=found >= 0, out=np.zeros(len(found))), ids == 0
+                rare = words[found < 0]
+                sums.append((len(words), len(words) - len(rare), here.sum(), here[other].sum(), int(other.sum())))
+                rare_rows.append(np.full(len(rare), row + k))
+                rare_words.append(rare)
+            if not texts:
+                continue
+            rows = row + np.arange(len(texts))
+            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
+            columns = [pa.array(c, t) for c, t in zip(zip(*sums, strict=True), types, strict=True)]
+            empty = [pa.nulls(len(texts), pa.int64())] * 2
+            parts = pa.array((rows + (row >> 40)) % PARTS, pa.int32())
+            yield pa.RecordBatch.from_arrays([pa.array(rows), batch.column(0), batch.column(2), *columns, parts, pa.array(texts, pa.binary()), *empty], names=_names(NUMBERED))
+            pairs = np.concatenate(rare_rows), np.concatenate(rare_words)
+            order = np.lexsort(pairs)
+            rows, words = pairs[0][order], pairs[1][order].view(np.int64)
+            first = np.flatnonzero(np.append(True, (rows[1:] != rows[:-1]) | (words[1:] != words[:-1]))) if len(words) else order
+            times = np.diff(np.append(first, len(words)))
+            nulls = [pa.nulls(len(first), t) for t in (pa.int64(), pa.bool_(), *types, pa.int32(), pa.binary())]
+            yield pa.RecordBatch.from_arrays([pa.array(rows[first]), *nulls, pa.array(words[first]), pa.array(times)], names=_names(NUMBERED))
             row += len(texts)
 
     return number
@@ -101,26 +136,31 @@ def side_by_side(texts: list[np.ndarray], random: np.random.Generator) -> Iterat
     Each step gives the lines that go on, which of them begin a text, and the
     words given and wanted (-1 after a text's end), a line each.
     """
-    windows = [-(-(len(x) - 1) // WINDOW) for x in texts]
+    if not texts:
+        return
+    sizes = np.array([len(x) for x in texts])
+    windows, ends = -(-(sizes - 1) // WINDOW), np.cumsum(sizes)
     waiting = [(0, k) for k in range(min(TOGETHER, len(texts)))]
     lines: list[list[int]] = [[] for _ in waiting]
-    for i in sorted(range(len(texts)), key=lambda i: -windows[i]):
+    for i in np.argsort(-windows, kind="stable").tolist():
         length, k = waiting[0]
         lines[k].append(i)
-        heapq.heapreplace(waiting, (length + windows[i], k))
-    lengths = np.array([sum(windows[i] for i in line) for line in lines], np.int64)
-    both = np.full((2, len(lines), int(lengths.max(initial=0)) * WINDOW), -1, np.int16)
-    begins = np.zeros((len(lines), int(lengths.max(initial=0))), bool)
-    for k, line in enumerate(lines):
-        at = 0
-        for i in random.permutation(line):
-            begins[k, at] = True
-            both[:, k, at * WINDOW : at * WINDOW + len(texts[i]) - 1] = texts[i][:-1], texts[i][1:]
-            at += windows[i]
-    for at in range(begins.shape[1]):
+        heapq.heapreplace(waiting, (length + int(windows[i]), k))
+    order = np.concatenate([random.permutation(line) for line in lines])
+    lengths = np.array([windows[line].sum() for line in lines])
+    first, words = np.cumsum(lengths) - lengths, np.concatenate(texts)
+    text = np.repeat(order, windows[order])
+    number = ranges(np.zeros(len(order), np.int64), windows[order])
+    for at in range(int(lengths.max())):
         on = np.flatnonzero(lengths > at)
-        given, wanted = both[:, on, at * WINDOW : (at + 1) * WINDOW].astype(np.int64)
-        yield on, begins[on, at], given, wanted
+        now = first[on] + at
+        end = ends[text[now]][:, None]
+        places = end - sizes[text[now]][:, None] + number[now][:, None] * WINDOW + np.arange(WINDOW + 1)
+        found = np.where(places < end, words[np.minimum(places, end - 1)].astype(np.int64), -1)
+        yield on, number[now] == 0, found[:, :-1], found[:, 1:]
+
+
+WEIGHTS = "part int, n double, weights binary"
 
 
 def _trainer(weights: Weights, round_: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -137,7 +177,7 @@ def _trainer(weights: Weights, round_: int) -> Callable[[Iterator[pa.RecordBatch
                 optimiser.update(gradient)
                 seen += int(real.sum())
         if seen:
-            yield pa.RecordBatch.from_arrays([pa.array([task % 16], pa.int32()), pa.array([float(seen)]), pa.array([_dump(own)], pa.binary())], names=["part", "n", "weights"])
+            yield pa.RecordBatch.from_arrays([pa.array([task // NEIGHBOURS], pa.int32()), pa.array([float(seen)]), pa.array([_dump(own)], pa.binary())], names=["part", "n", "weights"])
 
     return train
 
@@ -153,49 +193,23 @@ def average(found: list[tuple[float, bytes]]) -> tuple[float, Weights]:
 
 def _average(table: pa.Table) -> pa.Table:
     total, weights = average(list(zip(table["n"].to_pylist(), table["weights"].to_pylist(), strict=True)))
-    return pa.Table.from_arrays([pa.array([table["part"][0].as_py()], pa.int32()), pa.array([total]), pa.array([_dump(weights)], pa.binary())], names=["part", "n", "weights"])
-
-
-SCORED = "row long, doc_id long, held_out boolean, n_tokens long, known long, held double, others double, n_others long, network double, word long, n long"
+    return pa.Table.from_arrays([pa.array([table["part"][0].as_py() // NEIGHBOURS], pa.int32()), pa.array([total]), pa.array([_dump(weights)], pa.binary())], names=["part", "n", "weights"])
 
 
-def _scorer(weights: Weights, counts: Counts, start: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """One row for each text, and one for each of its words whose count isn't at hand."""
+def _scorer(weights: Weights) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """The network's log10 probability of each numbered text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        row = TaskContext.get().partitionId() << 40
-        names = [c.split()[0] for c in SCORED.split(", ")]
         for batch in batches:
-            texts, sums, rare_rows, rare_words = [], [], [], []
-            for k, words in enumerate(token_lists(batch.column(1))):
-                ids, found = counts.find(words)
-                here, other = np.log10(found + 1, where=found >= 0, out=np.zeros(len(found))), ids == 0
-                rare = words[found < 0]
-                sums.append((len(words), len(words) - len(rare), here.sum(), here[other].sum(), int(other.sum())))
-                rare_rows.append(np.full(len(rare), row + k))
-                rare_words.append(rare)
-                texts.append(ids.astype(np.int32))
-            if not texts:
-                continue
-            rows = pa.array(row + np.arange(len(texts)))
-            network = pa.array(score(weights, texts, start) / np.log(10))
-            types = (pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.int64())
-            columns = [pa.array(c, t) for c, t in zip(zip(*sums, strict=True), types, strict=True)]
-            empty = [pa.nulls(len(texts), pa.int64())] * 2
-            yield pa.RecordBatch.from_arrays([rows, batch.column(0), batch.column(2), *columns, network, *empty], names=names)
-            pairs = np.concatenate(rare_rows), np.concatenate(rare_words)
-            order = np.lexsort(pairs)
-            rows_, words = pairs[0][order], pairs[1][order].view(np.int64)
-            first = np.flatnonzero(np.append(True, (rows_[1:] != rows_[:-1]) | (words[1:] != words[:-1]))) if len(words) else order
-            times = np.diff(np.append(first, len(words)))
-            nulls = [pa.nulls(len(first), t) for t in (pa.int64(), pa.bool_(), *types, pa.float64())]
-            yield pa.RecordBatch.from_arrays([pa.array(rows_[first]), *nulls, pa.array(words[first]), pa.array(times)], names=names)
-            row += len(texts)
+            if batch.num_rows:
+                texts = [np.frombuffer(x.as_buffer(), "<u2") for x in batch.column(batch.num_columns - 1)]
+                network = score(weights, [x[1:] for x in texts], int(texts[0][0])) / np.log(10)
+                yield pa.RecordBatch.from_arrays([*batch.columns[:-1], pa.array(network)], names=_names(SCORED))
 
     return run
 
 
-def score_documents(docs: DataFrame, held_out: Column, rounds: int = 3, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def score_documents(docs: DataFrame, held_out: Column, rounds: int = 1, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Log10 probability of every whole text under a network trained on the texts not ``held_out``.
 
     One row per input row: doc_id, held_out, n_tokens (its words and one end),
@@ -203,9 +217,8 @@ def score_documents(docs: DataFrame, held_out: Column, rounds: int = 3, id_col:
     (by smoothed counts alone) and score.  A null text is only its end.  A null
     ``held_out`` counts as held out.  Null and repeated ids are scored row by
     row, and other columns are ignored.  Without any training text all tokens
-    are unknown.  The network learns from every word of the training texts, each
-    text from its start to its end: a small corpus in every round, a larger one
-    once, with a share of the texts in each round.
+    are unknown.  In each of ``rounds`` rounds the network learns from every word
+    of the training texts, each text from its start to its end.
     """
     docs = docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("string").alias("text"), F.coalesce(held_out, F.lit(True)).alias("held_out")
@@ -225,23 +238,24 @@ def score_documents(docs: DataFrame, held_out: Column, rounds: int = 3, id_col:
     # At most FREQUENT rows.
     frequent = counts.where(size >= least).toArrow() if sizes and least < float("inf") else None
     known = Counts(frequent["word"].to_numpy().view(np.uint64), frequent["n"].to_numpy()) if frequent else Counts(np.empty(0, np.uint64), np.empty(0, np.int64))
-    start = int(known.find(np.array([END]))[0][0])
     shares = np.bincount(known.ids, known.counts, minlength=KNOWN)
     others, kinds = total - shares[1:].sum(), distinct - int((known.ids > 0).sum())
     shares[0] = others
     weights = new_weights(shares)
-    parts = 1 if total <= FEW else rounds
-    numbered = stage(training.mapInArrow(_numberer(known, parts), "part int, words binary"), "numbered-texts")
-    for round_ in range(rounds if total else 0):
-        learned = numbered.where(F.col("part") == round_ % parts).select("words")
-        trained = learned.mapInArrow(_trainer(weights, round_), "part int, n double, weights binary")
-        # At most 16 rows of weights.
-        found = trained.groupBy("part").applyInArrow(_average, "part int, n double, weights binary").collect()
-        weights = average([(r["n"], bytes(r["weights"])) for r in found])[1]
-    scored = stage(docs.select("doc_id", "text", "held_out").mapInArrow(_scorer(weights, known, start), SCORED), "scored-texts")
-    looked_up = scored.where("word is not null").select("row", "word", F.col("n").alias("times")).join(counts.where(size < least) if least < float("inf") else counts, "word")
+    numbered = stage(docs.select("doc_id", "text", "held_out").mapInArrow(_numberer(known), NUMBERED), "numbered-texts")
+    for turn in range(PARTS * rounds if total else 0):
+        learned = numbered.where(~F.col("held_out") & (F.col("part") == turn % PARTS)).select("words")
+        found = learned.mapInArrow(_trainer(weights, turn), WEIGHTS)
+        for _ in range(2):
+            found = found.groupBy("part").applyInArrow(_average, WEIGHTS)
+        # One row for every 16 million tasks; none if this part has no text.
+        if found := found.collect():
+            weights = average([(r["n"], bytes(r["weights"])) for r in found])[1]
+    texts = numbered.where("word is null").select(*_names(TEXTS), "words")
+    texts = stage(texts.mapInArrow(_scorer(weights), SCORED), "scored-texts")
+    looked_up = numbered.where("word is not null").select("row", "word", F.col("n").alias("times")).join(counts.where(size < least) if least < float("inf") else counts, "word")
     rare = looked_up.groupBy("row").agg(F.sum(F.col("times") * F.log10(F.col("n") + 1)).alias("rare"), F.sum("times").alias("n_rare"))
-    texts = scored.where("word is null").join(rare, "row", "left")
+    texts = texts.join(rare, "row", "left")
     rest = F.coalesce("rare", F.lit(0.0))
     return texts.select(
         "doc_id",

@@ -12,6 +12,8 @@ import numpy as np
 HIDDEN = 32
 CLASSES = 32
 WINDOW = 32
+#: Texts scored side by side.
+SCORED = 512
 
 Weights = dict[str, np.ndarray]
 
@@ -97,37 +99,37 @@ def sum_by_word(words: np.ndarray, rows: np.ndarray, n_words: int) -> np.ndarray
 
 def learn_window(w: Weights, given: np.ndarray, words: np.ndarray, real: np.ndarray, state: np.ndarray) -> tuple[Weights, np.ndarray]:
     """Gradient over one window of texts side by side (time first), and the state it ends with."""
-    gradient = {k: np.zeros_like(v) for k, v in w.items()}
-    before, kept, states = [], [], []
-    for now in given:
-        before.append(state)
-        state, *rest = step(w, now, state)
-        kept.append(rest)
-        states.append(state)
-    flat, mask = np.concatenate(states), real.ravel()
+    gradient = {k: np.zeros_like(v) for k, v in w.items() if k not in ("input", "state")}
+    steps, lines = given.shape
+    states = np.empty((steps + 1, lines, HIDDEN), w["state"].dtype)
+    keep, reset, new, candidate = np.empty((4, steps, lines, HIDDEN), states.dtype)
+    states[0] = state
+    for t, now in enumerate(given):
+        states[t + 1], keep[t], reset[t], new[t], candidate[t] = step(w, now, states[t])
+    before, flat, mask = states[:-1], states[1:].reshape(-1, HIDDEN), real.ravel()
     _, some = predict(w, flat[mask], words.ravel()[mask], gradient)
     back = np.zeros_like(flat)
     back[mask] = some
-    back = back.reshape(*given.shape, HIDDEN)
-    keep, reset, new, candidate = (np.stack(x) for x in zip(*kept, strict=True))
-    before = np.stack(before)
+    back = back.reshape(steps, lines, HIDDEN)
+    # How much of what reaches a state goes on to each gate and to the candidate.
     rest = 1 - keep
-    by_new, by_keep, by_reset = rest * (1 - new * new), (before - new) * (keep * rest), candidate * reset * (1 - reset)
+    by_new = rest * (1 - new * new)
+    share = np.empty((steps, lines, 3, HIDDEN), states.dtype)
+    np.multiply(before - new, keep * rest, out=share[:, :, 0])
+    np.multiply(by_new, reset, out=share[:, :, 2])
+    np.multiply(share[:, :, 2], candidate * (1 - reset), out=share[:, :, 1])
     back_by_state = np.ascontiguousarray(w["state"].T)
-    to_input = np.empty((*given.shape, 3 * HIDDEN), np.float32)
-    to_state, carried = np.empty_like(to_input), np.zeros_like(state)
-    for t in range(len(given) - 1, -1, -1):
-        carried = carried + back[t]
-        to_new = carried * by_new[t]
-        to_input[t, :, :HIDDEN] = carried * by_keep[t]
-        to_input[t, :, HIDDEN : 2 * HIDDEN] = to_new * by_reset[t]
-        to_input[t, :, 2 * HIDDEN :] = to_new
-        to_state[t] = to_input[t]
-        to_state[t, :, 2 * HIDDEN :] *= reset[t]
-        carried = carried * keep[t] + to_state[t] @ back_by_state
-    gradient["state"] = before.reshape(-1, HIDDEN).T @ to_state.reshape(-1, 3 * HIDDEN)
-    gradient["input"] = sum_by_word(given.ravel(), to_input.reshape(-1, 3 * HIDDEN), len(w["input"]))
-    return {k: v / max(1, mask.sum()) for k, v in gradient.items()}, state
+    for t in range(steps - 1, -1, -1):
+        share[t] *= back[t][:, None]
+        if t:
+            back[t - 1] += back[t] * keep[t]
+            back[t - 1] += share[t].reshape(lines, -1) @ back_by_state
+    gradient["state"] = before.reshape(-1, HIDDEN).T @ share.reshape(-1, 3 * HIDDEN)
+    np.multiply(back, by_new, out=share[:, :, 2])
+    gradient["input"] = sum_by_word(given.ravel(), share.reshape(-1, 3 * HIDDEN), len(w["input"]))
+    for g in gradient.values():
+        g /= max(1, mask.sum())
+    return gradient, states[-1]
 
 
 class Adam:
@@ -141,21 +143,22 @@ class Adam:
     def update(self, gradient: Weights) -> None:
         self.steps += 1
         size = max(1.0, np.sqrt(sum(float(np.vdot(g, g)) for g in gradient.values())))
-        # Both averages start at 0, which these make up for.
-        young, young_square = 1 - 0.9**self.steps, (1 - 0.99**self.steps) ** 0.5
+        # Both sums start at 0; their weights up to now turn them into averages.
+        total, total_square = (1 - 0.9**self.steps) / 0.1, (1 - 0.99**self.steps) / 0.01
+        rate, least = np.float32(self.rate * total_square**0.5 / total), np.float32(1e-8 * total_square**0.5)
         for k, g in gradient.items():
-            g = g * np.float32(1 / size)
             mean, square = self.mean[k], self.square[k]
+            if size > 1:
+                g *= np.float32(1 / size)
             mean *= np.float32(0.9)
-            mean += np.float32(0.1) * g
+            mean += g
             g *= g
-            g *= np.float32(0.01)
             square *= np.float32(0.99)
             square += g
             np.sqrt(square, out=g)
-            g += np.float32(1e-8 * young_square)
+            g += least
             np.divide(mean, g, out=g)
-            g *= np.float32(self.rate * young_square / young)
+            g *= rate
             self.weights[k] -= g
 
 
@@ -163,8 +166,8 @@ def score(w: Weights, texts: list[np.ndarray], start: int) -> np.ndarray:
     """Natural log probability of each whole text, its state carried from window to window."""
     order = sorted(range(len(texts)), key=lambda i: -len(texts[i]))
     out = np.zeros(len(texts))
-    for at in range(0, len(order), 2048):
-        group = order[at : at + 2048]
+    for at in range(0, len(order), SCORED):
+        group = order[at : at + SCORED]
         lengths = np.array([len(texts[i]) for i in group])
         flat, first = np.concatenate([texts[i] for i in group]).astype(np.int64), np.cumsum(lengths) - lengths
         state = np.zeros((len(group), HIDDEN), np.float32)

@@ -1,8 +1,12 @@
 """Token files, packing, word BPE, scores, votes, search and chats on small invented rows."""
 
+import math
 import os
 import random
+import re
+import string
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -98,6 +102,24 @@ def test_network_beats_word_counts_on_held_out_texts(spark):
     assert none.count() == 0
 
 
+def test_counts_and_base_scores_equal_brute_force(spark):
+    """Invented texts over a few words, with a null, an empty and a long one."""
+    r = random.Random(9)
+    texts = [" ".join(r.choices(["The", "the", "cat", "É", "é", "sat\u00a0on", *map(str, range(40))], k=r.randrange(30))) for _ in range(60)]
+    rows = dict(enumerate([*texts, None, "", "a\x0bb\x1cc  unseen", "long " * 50_000]))
+    lower = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
+    tokens = {i: [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").translate(lower)), None] for i, t in rows.items()}
+    seen = Counter(w for i, ws in tokens.items() if i % 3 for w in ws)
+    total = sum(seen.values())
+    got = score_documents(spark.createDataFrame([(i, t, "p", None) for i, t in rows.items()], SCHEMA), F.col("doc_id") % 3 == 0).collect()
+    assert len(got) == len(rows)
+    for x in got:
+        words = tokens[x.doc_id]
+        assert (x.n_tokens, x.n_known, x.train_tokens) == (len(words), sum(w in seen for w in words), total)
+        assert x.base_score == pytest.approx(sum(math.log10((seen[w] + 1) / (total + len(seen) + 1)) for w in words))
+        assert x.held_out == (x.doc_id % 3 == 0) and math.isfinite(x.score)
+
+
 def test_training_goes_through_whole_texts_in_order():
     """Invented texts of 2 to 900 numbers."""
     random = np.random.default_rng(1)
