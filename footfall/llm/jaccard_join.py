@@ -10,6 +10,9 @@ fewer of a text's shingles than some number, so among that many of the rarest
 ones at least one is shared.  A text with enough shingles of its own shares none
 of these and is never compared.  Half of all shingles, by hash, are counted;
 texts of which too few lie in that half are also compared by all of theirs.
+Texts made of common phrases share rare shingles by chance.  So each set has a
+sketch, in which any two sets differ in at most as many bits as in shingles, and
+only sets whose sizes and sketches allow a link come into one region.
 """
 
 from __future__ import annotations
@@ -34,10 +37,12 @@ PIVOTS = 4
 LARGE = 10_000
 #: Pivots that split a larger region over tasks.
 SPREAD = 16
+#: Bits of a set's sketch.
+BITS = 1024
 #: Shingles that a task sends together.
 TOGETHER = 4_000_000
 
-SENT = "bucket int, batch long, keys binary, owners binary, counts binary"
+SENT = "bucket int, batch long, keys binary, owners binary, counts binary, about binary"
 
 
 def shingle_sets(texts: pa.Array, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -58,6 +63,11 @@ def set_hash(shingles: np.ndarray) -> np.int64:
     return mix(mix(shingles).sum(keepdims=True) + np.uint64(len(shingles))).view(np.int64)[0]
 
 
+def sketch(shingles: np.ndarray) -> bytes:
+    """For each of ``BITS`` classes of shingles, whether the set holds an odd number of them."""
+    return np.packbits(np.bincount((shingles % np.uint64(BITS)).astype(np.int64), minlength=BITS) & 1 == 1).tobytes()
+
+
 def rare_needed(n: int, share: int) -> int:
     """How many of a set's n shingles always include one of any near set."""
     return n - (share * n + 99) // 100 + 1
@@ -68,7 +78,9 @@ def _rows(names: str, types: list[pa.DataType], rows: list[tuple]) -> pa.RecordB
     return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names=[c.split()[0] for c in names.split(", ")])
 
 
-SENT_TYPES = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary()]
+SENT_TYPES = [pa.int32(), pa.int64(), pa.binary(), pa.binary(), pa.binary(), pa.binary()]
+#: What is known of each set: its hash, its number of shingles and its sketch.
+SET = np.dtype([("node", "<i8"), ("size", "<i8"), ("bits", "<u8", BITS // 64)])
 
 
 def _cuts(keys: np.ndarray, buckets: int) -> list[tuple[int, int, int]]:
@@ -90,15 +102,15 @@ def _describer(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
 def _sender(buckets: int, length: int, share: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """Shingles to count, and for each batch a row without counts: its sets, and how many shared shingles each may need at most."""
 
-    def pack(name: int, parts: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-        nodes, needed, keys = zip(*parts, strict=True)
+    def pack(name: int, parts: list[tuple[bytes, int, np.ndarray]]) -> pa.RecordBatch:
+        sets, needed, keys = zip(*parts, strict=True)
         sizes = np.array([len(k) for k in keys])
         owners, keys = np.repeat(np.arange(len(parts), dtype=np.uint32), sizes), np.concatenate(keys)
         order = np.argsort(keys)
         owners, keys = owners[order], keys[order]
-        rows = [(k, name, keys[a:b].tobytes(), owners[a:b].tobytes(), None) for k, a, b in _cuts(keys, buckets)]
+        rows = [(k, name, keys[a:b].tobytes(), owners[a:b].tobytes(), None, None) for k, a, b in _cuts(keys, buckets)]
         # Shingles that no other text holds count as the rarest ones.
-        rows.append((name % buckets, name, np.array(nodes, np.int64).tobytes(), (np.array(needed) - sizes).tobytes(), b""))
+        rows.append((name % buckets, name, b"", (np.array(needed) - sizes).tobytes(), b"", b"".join(sets)))
         return _rows(SENT, SENT_TYPES, rows)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -110,9 +122,10 @@ def _sender(buckets: int, length: int, share: int) -> Callable[[Iterator[pa.Reco
                     continue
                 seen.add(node)
                 needed, half = rare_needed(len(shingles), share), shingles[: np.searchsorted(shingles, np.uint64(1 << 63))]
-                parts.append((node, needed, mix(half)))
+                about = np.array([node, len(shingles)], "<i8").tobytes() + sketch(shingles)
+                parts.append((about, needed, mix(half)))
                 if len(half) < needed:
-                    parts.append((node, needed, mix(shingles + np.uint64(1))))
+                    parts.append((about, needed, mix(shingles + np.uint64(1))))
                 waiting += len(shingles)
                 if waiting > TOGETHER:
                     yield pack(name, parts)
@@ -142,40 +155,82 @@ def _count(table: pa.Table) -> pa.Table:
             own, found = keys[at : at + len(owners)], counts[at : at + len(owners)]
             at += len(owners)
             if (again := found > 1).any():
-                answers.append((row["bucket"], row["batch"], own[again].tobytes(), owners[again].tobytes(), found[again].tobytes()))
+                answers.append((row["bucket"], row["batch"], own[again].tobytes(), owners[again].tobytes(), found[again].tobytes(), None))
     return pa.Table.from_batches([_rows(SENT, SENT_TYPES, answers)])
 
 
+RARE = "bucket int, keys binary, owners binary, sets binary"
+
+
 def _chooser(buckets: int) -> Callable[[pa.Table], pa.Table]:
     """The rarest shingles of each set of a batch, as far as other texts hold them."""
 
     def choose(table: pa.Table) -> pa.Table:
         rows = table.to_pylist()
-        about = next(row for row in rows if row["counts"] == b"")
-        nodes, short = np.frombuffer(about["keys"], "<i8"), np.frombuffer(about["owners"], "<i8")
+        about = next(row for row in rows if row["about"] is not None)
+        sets, short = np.frombuffer(about["about"], SET), np.frombuffer(about["owners"], "<i8")
         keys, owners, counts = (np.concatenate([np.frombuffer(row[c], t) for row in rows if row is not about] or [np.empty(0, t)]) for c, t in (("keys", "<u8"), ("owners", "<u4"), ("counts", "<i8")))
         order = np.lexsort((keys, counts, owners))
         keys, owners = keys[order], owners[order]
-        shared = np.bincount(owners, minlength=len(nodes))
+        shared = np.bincount(owners, minlength=len(sets))
         place = np.arange(len(keys)) - (np.cumsum(shared) - shared)[owners]
         chosen = place < (short + shared)[owners]
-        keys, found = keys[chosen], nodes[owners[chosen]]
+        keys, found = keys[chosen], owners[chosen]
         order = np.argsort(keys)
         keys, found = keys[order], found[order]
-        return pa.Table.from_batches([_rows("bucket, keys, nodes", [pa.int32(), pa.binary(), pa.binary()], [(k, keys[a:b].tobytes(), found[a:b].tobytes()) for k, a, b in _cuts(keys, buckets)])])
+        parts = [(k, keys[a:b].tobytes(), *np.unique(found[a:b], return_inverse=True)) for k, a, b in _cuts(keys, buckets)]
+        sent = [(k, own, places.astype("<u4").tobytes(), sets[some].tobytes()) for k, own, some, places in parts]
+        return pa.Table.from_batches([_rows(RARE, [pa.int32(), pa.binary(), pa.binary(), pa.binary()], sent)])
 
     return choose
 
 
-def _pair_up(table: pa.Table) -> pa.Table:
-    """For each key that several sets share, a pair of the smallest with each other one."""
-    keys, nodes = (np.concatenate([np.frombuffer(x, t) for x in table[c].to_pylist()]) for c, t in (("keys", "u8"), ("nodes", "i8")))
-    order = np.lexsort((nodes, keys))
-    keys, nodes = keys[order], nodes[order]
-    same = np.append(False, keys[1:] == keys[:-1])
-    first = np.maximum.accumulate(np.where(same, 0, np.arange(len(keys))))
-    pairs = np.unique(np.stack([nodes[first], nodes], axis=1)[nodes != nodes[first]], axis=0)
-    return pa.Table.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["src", "dst"])
+def possible_links(sets: np.ndarray, share: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Pairs of sets that connect all those whose sizes and sketches allow a link.
+
+    The largest set takes with it all sets as near to it as a link may be.  What
+    these could link with lies within twice that distance, and is paired with
+    the largest set; so a group of copies takes one turn, not one for each.
+    """
+    left = np.argsort(-sets["size"], kind="stable")
+    while len(left) > 1:
+        first, left = left[0], left[1:]
+        # Linked sets of n shingles at most differ in 2 n (100 - share) / (100 + share) at most.
+        most = 2 * int(sets["size"][first]) * (100 - share) // (100 + share)
+        away = np.bitwise_count(sets["bits"][left] ^ sets["bits"][first]).sum(axis=1, dtype=np.int64)
+        smaller = sets["size"][first] - sets["size"][left]
+        away = np.maximum(away, smaller)
+        yield first, left[away <= 2 * most]
+        left = left[away > most]
+
+
+def _pairer(share: int) -> Callable[[pa.Table], pa.Table]:
+    """For each key that several sets share, pairs that connect those which may be near each other."""
+
+    def pair_up(table: pa.Table) -> pa.Table:
+        keys, owners, sets = ([np.frombuffer(x, t) for x in table[c].to_pylist()] for c, t in (("keys", "<u8"), ("owners", "<u4"), ("sets", SET)))
+        start = np.cumsum([0, *map(len, sets)])
+        owners = np.concatenate([x + at for x, at in zip(owners, start[:-1], strict=True)])
+        keys, sets = np.concatenate(keys), np.concatenate(sets)
+        order = np.argsort(keys, kind="stable")
+        keys, owners = keys[order], owners[order]
+        bounds = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1], [True]]))
+        pairs, seen = [np.empty((0, 2), np.int64)], set()
+        for a, b in zip(bounds[:-1].tolist(), bounds[1:].tolist(), strict=True):
+            some = np.unique(owners[a:b])
+            # Near copies share many keys, with the same sets behind each.
+            if len(some) < 2 or (same := some.tobytes()) in seen:
+                continue
+            seen.add(same)
+            for k, near in possible_links(sets[some], share):
+                if len(near):
+                    ends = sets["node"][some[near]]
+                    pairs.append(np.stack([np.full(len(ends), sets["node"][some[k]]), ends], axis=1))
+        pairs = np.concatenate(pairs)
+        pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
+        return pa.Table.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["src", "dst"])
+
+    return pair_up
 
 
 class Region:
@@ -331,8 +386,8 @@ def candidate_pairs(docs: DataFrame, length: int, share: int) -> DataFrame:
     buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sent = docs.select(F.lit(0), "text").mapInArrow(_sender(buckets, length, share), SENT)
     counted = sent.groupBy("bucket").applyInArrow(_count, SENT)
-    rare = counted.groupBy("batch").applyInArrow(_chooser(buckets), "bucket int, keys binary, nodes binary")
-    return stage(rare.groupBy("bucket").applyInArrow(_pair_up, "src long, dst long").distinct(), "rare-shingle-pairs")
+    rare = counted.groupBy("batch").applyInArrow(_chooser(buckets), RARE)
+    return stage(rare.groupBy("bucket").applyInArrow(_pairer(share), "src long, dst long").distinct(), "rare-shingle-pairs")
 
 
 def near_duplicate_groups(docs: DataFrame, length: int = 3, share: int = 90, id_col: str = "doc_id", text_col: str = "text", large: int = LARGE) -> DataFrame:

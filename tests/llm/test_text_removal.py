@@ -96,6 +96,16 @@ def test_unrelated_texts_are_not_compared(spark, length, share):
     assert candidate_pairs(spark.createDataFrame([(t,) for t in rows], "text string"), length, share).count() == 1
 
 
+@pytest.mark.parametrize(("length", "share"), [(3, 90), (5, 80)])
+def test_texts_of_common_phrases_form_no_region(spark, length, share):
+    """Invented: texts over 60 words, so that every run of three words is in several of them, and copies of one."""
+    r = random.Random(8)
+    rows = [" ".join(r.choices([f"w{i}" for i in range(60)], k=300)) for _ in range(1500)]
+    rows += [f"{rows[0]} more {i}" for i in range(40)]
+    pairs = candidate_pairs(spark.createDataFrame([(t,) for t in rows], "text string"), length, share).collect()
+    assert len({x for p in pairs for x in p}) == 41
+
+
 def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
     """Invented texts: 2 is 1 with 18 % more words, 3 is 1 with half as many more."""
     words = [f"w{i}" for i in range(300)]
