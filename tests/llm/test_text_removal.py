@@ -4,12 +4,14 @@ import hashlib
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from corpus_pipeline import keep_one_of_each
+from footfall.llm import suffix_merge
 from footfall.llm.jaccard_join import candidate_pairs, near_duplicate_groups
 from footfall.llm.substring_dedup import remove_repeated_passages
-from footfall.llm.suffix_merge import remove_all_repeats
+from footfall.llm.suffix_merge import remove_all_repeats, remove_later_repeats
 
 SCHEMA = "doc_id long, text string, n_words string, bucket string, places int"
 
@@ -56,6 +58,38 @@ def test_passages_that_start_earlier_go(docs, texts):
     assert got == want
 
 
+def test_first_occurrence_of_repeated_bytes_stays(docs, texts):
+    seen, want = set(), {}
+    for i, text in texts.items():
+        data = (text or "").encode()
+        gone = bytearray(len(data))
+        for k in range(len(data) - 199):
+            if data[k : k + 200] in seen:
+                gone[k : k + 200] = b"\1" * 200
+            seen.add(data[k : k + 200])
+        want[i] = (sum(gone), hashlib.sha256(bytes(b for b, x in zip(data, gone, strict=True) if not x)).hexdigest())
+    assert {r.doc_id: (r.n_removed, r.kept_sha256) for r in remove_later_repeats(docs).collect()} == want
+
+
+def test_merged_shards_know_all_repeats(monkeypatch):
+    """Invented texts over two letters, of which each shard holds a few."""
+    monkeypatch.setattr(suffix_merge, "SHARD", 700)
+    r = random.Random(5)
+    parts = [bytes(r.choices(b"ab", k=260)) for _ in range(6)]
+    texts = list({b"".join(r.choices(parts, k=r.randrange(1, 4)))[r.randrange(60) :] for _ in range(30)})
+    number, offsets = suffix_merge.repeated_starts(texts, np.ones(len(texts), np.int64))
+    groups = {}
+    for text, start in zip(texts, offsets, strict=False):
+        for k in range(len(text)):
+            if k + 200 <= len(text):
+                groups.setdefault(text[k : k + 200], []).append(number[start + k])
+            else:
+                assert number[start + k] == -1
+    shared = [g for g in groups.values() if len(g) > 1]
+    assert all(g == [-1] for g in groups.values() if len(g) == 1)
+    assert all(len(set(g)) == 1 and g[0] >= 0 for g in shared) and len({g[0] for g in shared}) == len(shared) > 100
+
+
 def test_all_repeated_bytes_go(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     times = Counter(t[k : k + 200] for t in data.values() for k in range(len(t) - 199))
