@@ -15,18 +15,19 @@ from footfall.llm.jaccard_join import near_duplicate_groups
 from footfall.llm.packing import pack_documents
 from footfall.llm.quality_votes import judge_documents
 from footfall.llm.scratch import stage
-from footfall.llm.suffix_merge import remove_all_repeats
+from footfall.llm.suffix_merge import remove_later_repeats
 from footfall.llm.tokens import tokenizer_path
 
 ROW = "_row_key"
 
 
 def keyed(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(ROW, F.xxhash64("doc_id", "text"))
+    """Add a key of id and text that is never null or negative, so that operators take it for an id."""
+    return docs.withColumn(ROW, F.shiftrightunsigned(F.xxhash64("doc_id", "text"), 1))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
+    """Drop documents that the quality rules reject, among them all without text."""
     docs = keyed(docs)
     kept = judge_documents(docs, id_col=ROW).where("kept").select(F.col("doc_id").alias(ROW)).distinct()
     return docs.join(kept, ROW, "left_semi").drop(ROW)
@@ -42,9 +43,12 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut passages that other documents hold too; documents with nothing else go."""
-    docs = keyed(docs)
-    cut = remove_all_repeats(docs, id_col=ROW).select(F.col("doc_id").alias(ROW), F.col("kept_text"), "n_removed").dropDuplicates([ROW])
+    """Cut passages that occur before, so that each stays in one place; documents with nothing else go.
+
+    Documents without text stay as they are, and repeated rows become one.
+    """
+    docs = keyed(docs).dropDuplicates([ROW])
+    cut = remove_later_repeats(docs, id_col=ROW).select(F.col("doc_id").alias(ROW), "kept_text", "n_removed")
     left = docs.join(cut, ROW).where("n_removed = 0 or kept_text != ''")
     changed = F.col("n_removed") > 0
     return left.withColumns(
