@@ -2,13 +2,14 @@
 
 import csv
 import io
+import re
 from collections import defaultdict
 
 import pytest
 
 from footfall import schemas
 from footfall.jobs import feeds
-from footfall.sources import tables
+from footfall.sources import downloads, tables
 
 NUMBERS = {"bigint": int, "int": int, "double": float}
 
@@ -80,3 +81,15 @@ def test_refresh_equals_one_from_parsed_rows(spark, sf001):
     assert len(counts) == 8
     assert counts["pedestrian_per_hour"] == sum(map(len, newest))
     assert counts["sensor"] == sum(map(len, sensors))
+
+
+def test_pages_are_dealt_to_tasks_by_records(spark, sf001, monkeypatch):
+    fetches = tables.feed_downloads(spark, sf001).where("feed = 'counts'")
+    pages = downloads.pages_read(fetches)
+    monkeypatch.setattr(downloads, "RECORDS_PER_TASK", 100)
+    records = downloads.read_records(fetches, pages, schemas.FEED_COUNTS)
+    assert records.rdd.getNumPartitions() == pages.agg({"n_records": "sum"}).first()[0] // 100 + 1
+    # A record's row carries the header of its page but not the whole page.
+    plan = records._jdf.queryExecution().executedPlan().toString()
+    carried = re.findall(r"Generate posexplode\(records#\d+\), \[(.*?)\]", plan)
+    assert carried and all("header" in columns and "records" not in columns for columns in carried)
