@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+from footfall import schemas
 from footfall.jobs import feeds, quality, series, streams
 from footfall.operators import prepare
 from footfall.plans import changes
@@ -96,3 +97,16 @@ def test_pages_arriving_one_by_one_and_again(spark, sf001, tmp_path):
     assert _rows(after.table(FACT_TABLE), want.columns) == _rows(want)
     old, new = (v.tables[FACT_TABLE]["parts"] for v in (first, after))
     assert any(old[m] == new[m] for m in old) and any(old[m] != new[m] for m in old)
+
+
+def test_each_day_of_a_batch_lies_in_one_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    made_up = {"date_time": "concat('2020-', lpad(id % 12 + 1, 2, '0'), '-05T07:00:00.000')", "published_at": "timestamp_ntz'2021-01-01 00:00:00'"}
+    columns = [f"cast({made_up.get(f.name, 'id')} as {f.dataType.simpleString()}) as {f.name}" for f in schemas.HOURLY_COUNTS.fields]
+    rows = session.range(600).selectExpr(*columns)
+    rows.union(rows).write.parquet(f"{tmp_path}/in/a.parquet")
+    S.ingest(S.read_counts(session, f"{tmp_path}/in/*.parquet"), f"{tmp_path}/fact", f"{tmp_path}/checkpoint").awaitTermination()
+    fact = S.staged(session, f"{tmp_path}/fact")
+    files = fact.select("id", "date_key", "_metadata.file_path").groupBy("date_key").agg({"file_path": "approx_count_distinct", "id": "count"}).collect()
+    assert sorted((r["count(id)"], r["approx_count_distinct(file_path)"]) for r in files) == [(50, 1)] * 12
