@@ -204,8 +204,26 @@ def possible_links(sets: np.ndarray, share: int) -> Iterator[tuple[int, np.ndarr
         left = left[away > most]
 
 
+def least_links(pairs: np.ndarray) -> np.ndarray:
+    """Link each node to the smallest one that the pairs connect it with, so there are fewer links than nodes."""
+    nodes, ends = np.unique(pairs, return_inverse=True)
+    parents = list(range(len(nodes)))
+
+    def top(k: int) -> int:
+        while parents[k] != k:
+            parents[k] = k = parents[parents[k]]
+        return k
+
+    for a, b in ends.reshape(-1, 2).tolist():
+        a, b = top(a), top(b)
+        parents[max(a, b)] = min(a, b)
+    tops = np.array([top(k) for k in range(len(nodes))], np.int64)
+    below = tops != np.arange(len(nodes))
+    return np.stack([nodes[tops[below]], nodes[below]], axis=1)
+
+
 def _pairer(share: int) -> Callable[[pa.Table], pa.Table]:
-    """For each key that several sets share, pairs that connect those which may be near each other."""
+    """Links that connect all sets which share a key and may be near each other."""
 
     def pair_up(table: pa.Table) -> pa.Table:
         keys, owners, sets = ([np.frombuffer(x, t) for x in table[c].to_pylist()] for c, t in (("keys", "<u8"), ("owners", "<u4"), ("sets", SET)))
@@ -226,8 +244,7 @@ def _pairer(share: int) -> Callable[[pa.Table], pa.Table]:
                 if len(near):
                     ends = sets["node"][some[near]]
                     pairs.append(np.stack([np.full(len(ends), sets["node"][some[k]]), ends], axis=1))
-        pairs = np.concatenate(pairs)
-        pairs = np.unique(np.sort(pairs[pairs[:, 0] != pairs[:, 1]], axis=1), axis=0)
+        pairs = least_links(np.concatenate(pairs))
         return pa.Table.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["src", "dst"])
 
     return pair_up
@@ -383,10 +400,11 @@ def _sets(length: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Recor
 
 def candidate_pairs(docs: DataFrame, length: int, share: int) -> DataFrame:
     """Pairs (src, dst) that connect every two sets which may be near each other."""
-    buckets = 4 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sent = docs.select(F.lit(0), "text").mapInArrow(_sender(buckets, length, share), SENT)
+    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sent = docs.select(F.lit(0), "text").mapInArrow(_sender(4 * parts, length, share), SENT)
     counted = sent.groupBy("bucket").applyInArrow(_count, SENT)
-    rare = counted.groupBy("batch").applyInArrow(_chooser(buckets), RARE)
+    # The rarest shingles are a small share of all; in fewer buckets more of a pair's common ones meet, and link it once.
+    rare = counted.groupBy("batch").applyInArrow(_chooser(parts), RARE)
     return stage(rare.groupBy("bucket").applyInArrow(_pairer(share), "src long, dst long").distinct(), "rare-shingle-pairs")
 
 

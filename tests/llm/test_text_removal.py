@@ -5,11 +5,12 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from corpus_pipeline import keep_one_of_each
 from footfall.llm import suffix_merge
-from footfall.llm.jaccard_join import candidate_pairs, near_duplicate_groups
+from footfall.llm.jaccard_join import SET, _pairer, candidate_pairs, near_duplicate_groups
 from footfall.llm.substring_dedup import remove_repeated_passages
 from footfall.llm.suffix_merge import remove_all_repeats, remove_later_repeats
 
@@ -140,6 +141,15 @@ def test_texts_of_common_phrases_form_no_region(spark, length, share):
     assert len({x for p in pairs for x in p}) == 41
 
 
+def test_near_copies_that_share_many_shingles_get_one_link_each():
+    """Invented: 60 alike sets; each shingle is in ten that follow one another."""
+    sets = np.zeros(60, SET)
+    sets["node"], sets["size"] = np.arange(60), 300
+    keys, owners = np.repeat(np.arange(51, dtype="<u8"), 10), (np.arange(51)[:, None] + np.arange(10)).ravel().astype("<u4")
+    links = _pairer(90)(pa.table({"keys": [keys.tobytes()], "owners": [owners.tobytes()], "sets": [sets.tobytes()]}))
+    assert links.to_pylist() == [{"src": 0, "dst": k} for k in range(1, 60)]
+
+
 def test_pipeline_drops_copies_with_a_fifth_more_text(spark):
     """Invented texts: 2 is 1 with 18 % more words, 3 is 1 with half as many more."""
     words = [f"w{i}" for i in range(300)]
