@@ -5,6 +5,7 @@ import datetime as dt
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from footfall.functions import text
 from footfall.operators import prepare
 
 digits = st.text(alphabet="0123456789", min_size=1, max_size=4)
@@ -39,3 +40,11 @@ def test_date_key_and_day_type_match_python(spark, rows):
     got = {r.id: (r.date_key, r.day_type) for r in prepare.enrich_counts(df).collect()}
     want = {i: (_python_key(t), _python_day_type(d)) for i, (t, d) in enumerate(rows)}
     assert got == want
+
+
+def test_date_keys_come_without_formatting_dates(spark):
+    """Formatting takes most of the time of a job that only needs the key; odd dates keep their meaning."""
+    texts = ["2020-02-29T08", "2021-02-29", "0001-01-01", "9999-12-31", "2020-1-01", None]
+    keys = spark.createDataFrame([(t,) for t in texts], "t string").select(text.date_key("t").alias("key"))
+    assert [r.key for r in keys.collect()] == ["20200229", None, "00010101", "99991231", None, None]
+    assert "date_format" not in keys._jdf.queryExecution().analyzed().toString()
