@@ -110,3 +110,10 @@ def test_each_day_of_a_batch_lies_in_one_file(spark, tmp_path):
     fact = S.staged(session, f"{tmp_path}/fact")
     files = fact.select("id", "date_key", "_metadata.file_path").groupBy("date_key").agg({"file_path": "approx_count_distinct", "id": "count"}).collect()
     assert sorted((r["count(id)"], r["approx_count_distinct(file_path)"]) for r in files) == [(50, 1)] * 12
+
+
+def test_first_batch_is_read_once(spark, sf001, tmp_path):
+    stream = S.read_counts(spark, f"{sf001}/hourly_counts.parquet*")
+    query = S.ingest(stream, str(tmp_path / "fact"), str(tmp_path / "checkpoint"))
+    query.awaitTermination()
+    assert sum(p["numInputRows"] for p in query.recentProgress) == spark.read.parquet(f"{sf001}/hourly_counts.parquet").count()
