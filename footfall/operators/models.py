@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from footfall.functions import text
+from footfall.session import checkpoint_dir
 
 HOURS_PER_WEEK = 168
 
@@ -78,18 +79,19 @@ def weekly_profiles(hourly: DataFrame) -> DataFrame:
     """
     usable = _usable(hourly).withColumn("how", hour_of_week("hour"))
     cells = usable.groupBy("sensor_id", "how").agg(F.avg("hourly_counts").alias("m"))
-    grid = cells.select("sensor_id").distinct().select(
-        "sensor_id", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))).alias("how")
-    )
-    full = grid.join(cells, ["sensor_id", "how"], "left").fillna(0.0, ["m"])
-    per_sensor = full.groupBy("sensor_id").agg(
-        F.sort_array(F.collect_list(F.struct("how", "m"))).alias("p"), F.sum("m").alias("total")
-    )
-    return per_sensor.select("sensor_id", F.transform(F.col("p.m"), lambda x: F.coalesce(F.try_divide(x, F.col("total")), F.lit(0.0))).alias("profile"))
+    per_sensor = cells.groupBy("sensor_id").agg(F.map_from_entries(F.collect_list(F.struct("how", "m"))).alias("means"), F.sum("m").alias("total"))
+    hours = F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1))
+    share = lambda how: F.coalesce(F.try_divide(F.col("means")[how], F.col("total")), F.lit(0.0))
+    return per_sensor.select("sensor_id", F.transform(hours, share).alias("profile"))
 
 
 def cluster_profiles(profiles: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
-    """K-means (Spark ML) over normalised weekly profiles; ``k`` is capped by the sensor count."""
+    """K-means (Spark ML) over normalised weekly profiles; ``k`` is capped by the sensor count.
+
+    The profiles, one row per sensor, are kept, since each pass over them would read all readings again.
+    """
+    checkpoint_dir(profiles.sparkSession)
+    profiles = profiles.checkpoint()
     n = profiles.count()
     if n == 0:
         return profiles.select("sensor_id", F.lit(0).alias("cluster"), F.lit(0.0).alias("distance"))

@@ -94,3 +94,19 @@ def test_imputation_beats_the_sensor_mean_on_hidden_hours(spark, sf01):
     ).first()
     assert row.n > 1000 and row.all_imputed == 1
     assert row.model < 0.8 * row.naive
+
+
+def test_readings_behind_clusters_are_read_once(spark):
+    """Invented readings of two sensors, counted as they are read."""
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    rows = _hourly_rows(1, lambda how: how, 1) + _hourly_rows(2, lambda how: 168 - how, 1)
+    hourly = spark.createDataFrame(rows, "sensor_id long, hour timestamp_ntz, hourly_counts long")
+    found = models.cluster_profiles(models.weekly_profiles(hourly.mapInArrow(counted, hourly.schema)), k=2).collect()
+    assert len({r.cluster for r in found}) == 2
+    assert read.value == len(rows)
