@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from footfall import schemas
-from footfall.operators import prepare, rollup, summaries
+from footfall.operators import gaps, prepare, rollup, summaries
 
 # Invented readings: (sensor_id, date_time, day, month, time, hourly_counts).
 ROWS = [
@@ -160,3 +160,15 @@ def test_average_where_takes_sql_text_or_columns(fact, dim):
     b = summaries.average_where(fact, dim, F.col("date_key") >= "20210101").collect()
     assert a == b
     assert [(r.sensor_id, r.avg_hourly_counts) for r in a] == [(1, 100 / 3), (2, 30.0), (3, 30.0)]
+
+
+def test_interpolation_sorts_each_series_once(spark, capsys):
+    """Invented counts with gaps of three and four hours; only the first is filled."""
+    counts = [4, None, None, None, 8, -1, 10, None, None, None, None, 5, None]
+    series = spark.createDataFrame([(1, h, c) for h, c in enumerate(counts)], "sensor_id long, h int, hourly_counts long")
+    series = series.select("sensor_id", F.expr("timestamp_ntz'2020-01-01 00:00:00' + make_dt_interval(0, h)").alias("hour"), "hourly_counts")
+    found = gaps.interpolate(series, 3)
+    assert [r["value"] for r in found.orderBy("hour").collect()] == [4, 5, 6, 7, 8, 9, 10, None, None, None, None, 5, None]
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("- Sort [") == 1
