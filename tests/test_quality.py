@@ -3,7 +3,9 @@
 from pyspark.sql import functions as F
 
 from footfall.jobs import quality
+from footfall.operators import prepare
 from footfall.plans.staging import Staging
+from footfall.sources import tables
 
 
 def test_valid_and_quarantined_readings_cover_every_id_once(spark, odd):
@@ -27,3 +29,17 @@ def test_report_adds_up_to_the_findings(spark, sf001):
     for job in jobs:
         assert got.get(job.__name__, 0) == job(spark, sf001).count()
     assert got["parse_location_point"] == quality.parse_location_point(spark, sf001).where("not matches").count()
+
+
+def _plan(df, capsys) -> list[str]:
+    capsys.readouterr()
+    df.explain()
+    return [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line or "Aggregate" in line]
+
+
+def test_copies_are_looked_for_after_readings_are_dealt(spark, sf001, capsys):
+    readings = tables.hourly_counts(spark, sf001)
+    found = prepare.distinct_readings(readings)
+    assert found.count() == readings.select("id").distinct().count()
+    steps = _plan(found, capsys)
+    assert "Exchange" in steps[-1] and sum("Exchange" in s for s in steps) == 1
