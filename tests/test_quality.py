@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from footfall.jobs import quality
 from footfall.operators import prepare
+from footfall.plans import changes
 from footfall.plans.staging import Staging
 from footfall.sources import tables
 
@@ -43,3 +44,10 @@ def test_copies_are_looked_for_after_readings_are_dealt(spark, sf001, capsys):
     assert found.count() == readings.select("id").distinct().count()
     steps = _plan(found, capsys)
     assert "Exchange" in steps[-1] and sum("Exchange" in s for s in steps) == 1
+
+
+def test_months_without_copies_take_one_shuffle(spark, sf001, capsys):
+    readings = prepare.enrich_counts(tables.hourly_counts(spark, sf001))
+    found = changes.by_month(readings.union(readings), copies=False)
+    assert found.count() == readings.select("id").distinct().count()
+    assert sum("Exchange" in s for s in _plan(found, capsys)) == 1
