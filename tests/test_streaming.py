@@ -117,3 +117,17 @@ def test_first_batch_is_read_once(spark, sf001, tmp_path):
     query = S.ingest(stream, str(tmp_path / "fact"), str(tmp_path / "checkpoint"))
     query.awaitTermination()
     assert sum(p["numInputRows"] for p in query.recentProgress) == spark.read.parquet(f"{sf001}/hourly_counts.parquet").count()
+
+
+def _ingested(session, folder, date_time: str, files: int = 1):
+    """The staged fact of 600 made-up readings whose ``date_time`` is the given SQL."""
+    made_up = {"date_time": date_time, "published_at": "timestamp_ntz'2021-01-01 00:00:00'"}
+    columns = [f"cast({made_up.get(f.name, 'id')} as {f.dataType.simpleString()}) as {f.name}" for f in schemas.HOURLY_COUNTS.fields]
+    session.range(0, 600, 1, files).selectExpr(*columns).write.parquet(f"{folder}/in/a.parquet")
+    S.ingest(S.read_counts(session, f"{folder}/in/*.parquet"), f"{folder}/fact", f"{folder}/checkpoint").awaitTermination()
+    return S.staged(session, f"{folder}/fact")
+
+
+def test_misread_dates_share_one_part(spark, tmp_path):
+    fact = _ingested(spark, tmp_path, "concat(lpad(id % 12 + 1, 2, '0'), '/05/2020 07:00:00 AM')")
+    assert [tuple(r) for r in fact.groupBy("month_key").count().collect()] == [("none", 600)]
