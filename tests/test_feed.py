@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 from footfall import schemas
 from footfall.plans.refresh import PagedLoad
 from footfall.plans.staging import Staging
-from footfall.sources import feed, tables
+from footfall.sources import downloads, feed, tables
 
 HEADER = ["id", "date_time", "year", "month", "mdate", "day", "time", "sensor_id", "sensor_name", "hourly_counts"]
 
@@ -149,3 +149,12 @@ def test_pages_with_carriage_returns(spark):
     pages = feed.with_records(spark.createDataFrame([(body,)], "body string"))
     got = feed.parse_records(pages, T.StructType.fromDDL("id long, sensor_name string, time int"), keep=())
     assert sorted(map(tuple, got.collect())) == [(1, "a\r\nb", 5), (2, "plain", None)]
+
+
+def test_bodies_are_not_parsed_to_filter_pages(spark, sf001, capsys):
+    fetches = tables.feed_downloads(spark, sf001)
+    pages = downloads.pages_read(fetches).where("feed = 'counts'")
+    records = downloads.read_records(fetches, pages, schemas.FEED_COUNTS)
+    capsys.readouterr()
+    records.explain()
+    assert not [line for line in capsys.readouterr().out.splitlines() if "Filter" in line and "regexp_extract_all" in line]
